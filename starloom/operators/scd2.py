@@ -35,6 +35,7 @@ class Applied:
 
     dim: DataFrame
     quarantine: DataFrame
+    events: DataFrame
 
 
 def versioned_load(
@@ -157,4 +158,6 @@ def scd2_apply(
         *[F.col(f"r.{c}").alias(c) if c != natural_key else F.col(natural_key) for c in value_cols],
         F.lit(BEFORE_CURRENT_VERSION).alias("reason"),
     )
-    return Applied(dim=merged, quarantine=as_quarantine(rejected, natural_key, table_name, order_col))
+    return Applied(
+        dim=merged, quarantine=as_quarantine(rejected, natural_key, table_name, order_col), events=events
+    )

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import surrogate_key
 from starloom.operators.batches import earliest_batch, select_batches
 from starloom.operators.eav import flatten
 from starloom.operators.hybrid import HybridResult, HybridSpec, hybrid_apply
@@ -120,6 +121,11 @@ def account_initial(spark: SparkSession, hist: DataFrame) -> Built:
 
 def account_dimension(spark: SparkSession, hist: DataFrame, daily: DataFrame) -> Built:
     """Apply the given daily account rows, batch by batch, to the initial account dimension."""
+    return account_dimension_applied(spark, hist, daily)[0]
+
+
+def account_dimension_applied(spark: SparkSession, hist: DataFrame, daily: DataFrame):
+    """The account dimension, the applied historical rows and the fold's per-row events."""
     initial = account_initial(spark, hist)
     cleaned = clean_batches(
         daily.select(*ACCOUNT_COLUMNS, "extract_date"), "account_id", ACCOUNT_REQUIRED, "accounts_daily"
@@ -134,7 +140,10 @@ def account_dimension(spark: SparkSession, hist: DataFrame, daily: DataFrame) ->
         table_name="accounts_daily",
     )
     quarantine = initial.quarantine.unionByName(cleaned.quarantine).unionByName(applied.quarantine)
-    return Built(model.conform(applied.dim, "dim_account"), quarantine)
+    hist_rows = clean_batches(
+        hist.select(*ACCOUNT_COLUMNS), "account_id", ACCOUNT_REQUIRED, "accounts_historical", batch=None
+    ).rows
+    return Built(model.conform(applied.dim, "dim_account"), quarantine), hist_rows, applied.events
 
 
 def build_dim_account_from(spark: SparkSession, folder: str, through: dt.date | str | None = None) -> Built:
@@ -369,3 +378,9 @@ def product_dimension(spark: SparkSession, extracts: DataFrame, dim: DataFrame |
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Hybrid product dimension from the staging extracts, one batch per extract day."""
     return product_dimension(spark, read_table(spark, folder, "product_extracts")).table
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashed keys of the distinct historical account rows, by the model's recipe."""
+    rows = read_table(spark, folder, "accounts_historical").select(*ACCOUNT_COLUMNS).distinct()
+    return rows.select(*ACCOUNT_COLUMNS, surrogate_key(ACCOUNT_COLUMNS).alias("account_key"))

@@ -139,8 +139,13 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def _one_row(spark: SparkSession, values: dict, table: str) -> DataFrame:
+    """A typed one-row DataFrame; times go through text so no session zone applies."""
     fields = schema_of(table).fields
-    return spark.range(1).select(*[F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in fields])
+
+    def literal(v):
+        return F.lit(v.isoformat(sep=" ") if isinstance(v, dt.datetime) else v)
+
+    return spark.range(1).select(*[literal(values[f.name]).cast(f.dataType).alias(f.name) for f in fields])
 
 
 _EPOCH = dt.datetime(1900, 1, 1)
