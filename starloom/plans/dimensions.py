@@ -384,3 +384,34 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Hashed keys of the distinct historical account rows, by the model's recipe."""
     rows = read_table(spark, folder, "accounts_historical").select(*ACCOUNT_COLUMNS).distinct()
     return rows.select(*ACCOUNT_COLUMNS, surrogate_key(ACCOUNT_COLUMNS).alias("account_key"))
+
+
+# ---------------------------------------------------------------- batches applied to stored dimensions
+
+
+def apply_subscription_batches(dim: DataFrame, daily: DataFrame, rekey: bool = True) -> Built:
+    """Apply daily plan rows to a stored plan dimension."""
+    cleaned = clean_batches(
+        daily.select(*SUBSCRIPTION_COLUMNS, "extract_date"), "subscription_id", SUBSCRIPTION_COLUMNS,
+        "subscriptions_daily",
+    )
+    out = scd1_upsert(dim, cleaned.rows, "subscription_id", "subscription_key", SUBSCRIPTION_COMPARED,
+                      SUBSCRIPTION_COLUMNS, rekey=rekey)
+    return Built(model.conform(out, "dim_subscription"), cleaned.quarantine)
+
+
+def apply_account_batches(dim: DataFrame, daily: DataFrame) -> Built:
+    """Apply daily account rows to a stored account dimension."""
+    cleaned = clean_batches(
+        daily.select(*ACCOUNT_COLUMNS, "extract_date"), "account_id", ACCOUNT_REQUIRED, "accounts_daily"
+    )
+    applied = scd2_apply(dim, cleaned.rows, "account_id", "account_key", ACCOUNT_TRACKED, ACCOUNT_COLUMNS,
+                         table_name="accounts_daily")
+    return Built(model.conform(applied.dim, "dim_account"), cleaned.quarantine.unionByName(applied.quarantine))
+
+
+def apply_content_batches(dim: DataFrame, contents_daily: DataFrame, attrs_daily: DataFrame) -> Built:
+    """Apply daily content and attribute rows to a stored content dimension."""
+    batch = content_batch_rows(contents_daily, attrs_daily)
+    applied = hybrid_apply(dim, batch.table, CONTENT_SPEC, table_name="contents_daily")
+    return Built(model.conform(applied.dim, "dim_content"), batch.quarantine.unionByName(applied.quarantine))
