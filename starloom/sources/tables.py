@@ -105,8 +105,12 @@ class ModelStore:
         return path
 
     def publish(self, epoch: Epoch) -> Epoch:
-        """Commit ``epoch`` as the next manifest; visible only once Spark's commit completes."""
-        number = self.latest().number + 1
+        """Commit ``epoch`` as the manifest after the one it was read from.
+
+        The write fails if another run already committed that epoch, so two
+        writers cannot both publish on top of the same state.
+        """
+        number = epoch.number + 1
         rows = [("table", name, paths, {"rows": epoch.rows.get(name, 0)}) for name, paths in epoch.tables.items()]
         rows += [("batch", name, [], counts) for name, counts in epoch.batches.items()]
         rows += [("mark", name, [], {"mark": mark}) for name, mark in epoch.marks.items()]
