@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import UNKNOWN_KEY, date_key
 from starloom.operators.analysis import dense_top_ranks, first_of_sequence_changes, preview
 from starloom.operators.calendar import date_dimension
+from starloom.operators.classify import fit, predict, tokens
 from starloom.plans.dimensions import build_dim_account, build_dim_content, build_dim_subscription
 from starloom.plans.facts import Dimensions, build_fact_content_creation_from, build_fact_subscription_snapshot_from
 from starloom.sources.feeds import read_table
@@ -285,3 +286,29 @@ def approx_heavy_publishers(spark: SparkSession, folder: str, share: float = 0.0
 def preview_table(spark: SparkSession, folder: str, table: str = "accounts_historical", n: int = 5) -> DataFrame:
     """The first ``n`` rows of a table with all columns sorted ascending, NULLs first."""
     return preview(read_table(spark, folder, table), n)
+
+
+def _category_features(df: DataFrame) -> DataFrame:
+    """Word tokens of title and description, plus the content type and a duration band as features."""
+    band = F.when(F.col("duration").isNull(), F.lit("duration:none")).otherwise(
+        F.concat(F.lit("duration:"), (F.least(F.col("duration"), F.lit(240)) / 15).cast("int").cast("string"))
+    )
+    kind = F.concat(F.lit("type:"), F.lower(F.trim(F.coalesce("content_type", F.lit("")))))
+    return df.select("*", F.concat(tokens("title", "description"), F.array(kind, band)).alias("features"))
+
+
+def impute_content_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the category of current contents that lack one, learned from those that have one.
+
+    A multinomial Naive Bayes model is fitted on the current versions with a
+    category, from their title and description words, type and duration band,
+    and applied to the current versions without one.
+    """
+    current = build_dim_content(spark, folder).where(F.col("is_current") & F.col("content_id").isNotNull())
+    featured = _category_features(current)
+    model = fit(featured, "content_key", "features", "category")
+    missing = featured.where(F.col("category").isNull())
+    predicted = predict(model, missing, "content_key", "features", "category")
+    return missing.select("content_key", "content_id", "content_type").join(predicted, "content_key", "left").select(
+        "content_key", "content_id", "content_type", F.col("category").alias("imputed_category"), "confidence"
+    )
