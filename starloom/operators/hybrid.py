@@ -178,7 +178,10 @@ def hybrid_apply(dim: DataFrame, batches: DataFrame, spec: HybridSpec, table_nam
     """Apply clean batches (at most one row per key and batch) to a hybrid dimension."""
     nk, kc = spec.natural_key, spec.key_col
     value_cols = [c for c in dim.columns if c not in (kc, nk, "valid_from", "valid_to", "is_current")]
-    events = fold_events(dim, batches, spec)
+    # Events feed the new versions, the rewrite of stored versions and the
+    # quarantine; one row per batch row, materialised once in the shared
+    # checkpoint folder instead of folded three times.
+    events = fold_events(dim, batches, spec).checkpoint()
     code = F.col("e.code")
     opens = code.isin(INSERT, UPDATE_2)
 

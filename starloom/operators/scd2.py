@@ -141,9 +141,13 @@ def scd2_apply(
         )
 
     folded = start.select(natural_key, "_rows", F.aggregate("_rows", init, step)["out"].alias("_out"))
+    # The events feed both the closing of stored versions and the new versions;
+    # they hold one row per batch row, so they are materialised once in the
+    # shared checkpoint folder rather than folded twice.
     events = folded.select(
         natural_key, F.posexplode(F.arrays_zip(F.col("_rows").alias("r"), F.col("_out").alias("o")))
     ).select(natural_key, F.col("pos").alias("_pos"), F.col("col.r").alias("r"), F.col("col.o").alias("outcome"))
+    events = events.checkpoint()
 
     opened = events.where(F.col("outcome") == OPENS).select(
         F.col("_pos"),

@@ -96,11 +96,24 @@ class ModelStore:
     # -- writing
 
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write one immutable table version and return its folder."""
+        """Write one immutable table version and return its folder.
+
+        A partitioned table is first range-partitioned on the partition
+        columns followed by the remaining columns: each task then holds a
+        contiguous run of partition values, so a write produces about one
+        file per value plus one per task, and a value holding a large share
+        of the rows is split across several tasks instead of landing in one.
+        """
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            rest = [c for c in df.columns if c not in partition_by]
+            # An explicit count keeps adaptive execution from folding the
+            # ranges into a few tasks that would write every folder in turn.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartitionByRange(tasks, *partition_by, *rest)
+            writer = df.write.mode("errorifexists").partitionBy(*partition_by)
+        else:
+            writer = df.write.mode("errorifexists")
         writer.parquet(path)
         return path
 

@@ -89,3 +89,7 @@ def test_built_dimensions_pass_their_audits(spark, odd):
     for job in (audit_jobs.audit_current_open_ended, audit_jobs.audit_overlapping_versions,
                 audit_jobs.audit_single_current_version, audit_jobs.reconcile_dim_account_with_source):
         assert job(spark, odd).count() == 0, job.__name__
+
+
+def test_built_facts_resolve_every_key(spark, odd):
+    assert audit_jobs.audit_fact_foreign_keys(spark, odd).count() == 0
