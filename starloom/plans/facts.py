@@ -37,10 +37,16 @@ class Dimensions:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, content: bool = True) -> "Dimensions":
+        """Build the dimensions once and cut their lineage in the shared checkpoint folder.
+
+        A fact plan reads each dimension in several branches (historical and
+        daily rows, several lookups); without the cut every branch would
+        rerun the dimension's whole build.
+        """
         return cls(
-            subscription=build_dim_subscription_from(spark, folder).table,
-            account=build_dim_account_from(spark, folder).table,
-            content=build_dim_content_from(spark, folder).table if content else None,
+            subscription=build_dim_subscription_from(spark, folder).table.checkpoint(),
+            account=build_dim_account_from(spark, folder).table.checkpoint(),
+            content=build_dim_content_from(spark, folder).table.checkpoint() if content else None,
         )
 
 
