@@ -101,6 +101,7 @@ def scd2_apply(
     change_ts: str = "updated_at",
     order_col: str = "extract_date",
     table_name: str = "",
+    new_keys_from=None,
 ) -> Applied:
     """Apply clean batches (at most one row per key and batch) to a Type 2 dimension.
 
@@ -109,6 +110,8 @@ def scd2_apply(
     columns differ exactly from the current version opens a new version from
     its day; an unseen key opens its first version from its day; anything
     else changes nothing, so differences only in times are ignored.
+    ``new_keys_from`` (a date) backdates the first version of an unseen key,
+    so that facts older than the key's first row still resolve to it.
     """
     value_cols = [c for c in dim.columns if c not in (key_col, "valid_from", "valid_to", "is_current")]
     row_fields = [order_col] + value_cols
@@ -126,6 +129,7 @@ def scd2_apply(
         F.col("_cur_from").alias("since"),
         F.array().cast("array<string>").alias("out"),
     )
+    first_seen = F.col("_cur_from").isNull()
 
     def step(acc, r):
         day = F.to_date(r[change_ts])
@@ -140,19 +144,27 @@ def scd2_apply(
             F.concat(acc["out"], F.array(outcome)).alias("out"),
         )
 
-    folded = start.select(natural_key, "_rows", F.aggregate("_rows", init, step)["out"].alias("_out"))
+    folded = start.select(
+        natural_key, "_rows", first_seen.alias("_new_key"), F.aggregate("_rows", init, step)["out"].alias("_out")
+    )
     # The events feed both the closing of stored versions and the new versions;
     # they hold one row per batch row, so they are materialised once in the
     # shared checkpoint folder rather than folded twice.
     events = folded.select(
-        natural_key, F.posexplode(F.arrays_zip(F.col("_rows").alias("r"), F.col("_out").alias("o")))
-    ).select(natural_key, F.col("pos").alias("_pos"), F.col("col.r").alias("r"), F.col("col.o").alias("outcome"))
+        natural_key, "_new_key", F.posexplode(F.arrays_zip(F.col("_rows").alias("r"), F.col("_out").alias("o")))
+    ).select(natural_key, "_new_key", F.col("pos").alias("_pos"), F.col("col.r").alias("r"),
+             F.col("col.o").alias("outcome"))
     events = events.checkpoint()
 
+    opened_from = F.to_date(F.col(f"r.{change_ts}"))
+    if new_keys_from is not None:
+        first_open = Window.partitionBy(natural_key).orderBy("_pos")
+        is_first = F.col("_new_key") & (F.row_number().over(first_open) == 1)
+        opened_from = F.when(is_first, F.lit(new_keys_from).cast("date")).otherwise(opened_from)
     opened = events.where(F.col("outcome") == OPENS).select(
         F.col("_pos"),
         *[F.col(f"r.{c}").alias(c) if c != natural_key else F.col(natural_key) for c in value_cols],
-        F.to_date(F.col(f"r.{change_ts}")).alias("valid_from"),
+        opened_from.alias("valid_from"),
     )
     opened = opened.withColumn(key_col, surrogate_key(key_parts))
     merged = close_and_open(dim, opened, natural_key, key_col)
