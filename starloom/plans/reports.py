@@ -103,7 +103,18 @@ def daily_plan_snapshot_filled(
     """The true daily snapshot: every account's plan on every day of the range."""
     first_d = dt.date.fromisoformat(first) if isinstance(first, str) else first
     last_d = dt.date.fromisoformat(last) if isinstance(last, str) else last
-    return daily_plan_snapshot(plan_starts(spark, folder), first_d, last_d)
+    snapshot = daily_plan_snapshot(plan_starts(spark, folder), first_d, last_d)
+    return write_by_day(spark, snapshot, "daily-plan-snapshot")
+
+
+def write_by_day(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Store a table partitioned by ``date_key`` in a new shared folder and read it back."""
+    from starloom.session import new_run_dir
+    from starloom.sources.tables import ModelStore
+
+    store = ModelStore(spark, new_run_dir(spark, purpose))
+    path = store.stage("snapshot", df, ["date_key"])
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def quota_overruns(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,13 +33,17 @@ def shared_dir(spark: SparkSession) -> str:
     back to a machine-local folder: on a cluster that would lose state when an
     executor goes away.
     """
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint.rstrip("/")
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote session has no local context; its settings still name the folder
+        context = None
+    if context is not None:
+        checkpoint = context.getCheckpointDir()
+        if checkpoint:
+            return checkpoint.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+        return configured.rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for the load")
 
 
