@@ -8,8 +8,6 @@ distinct key combination.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,27 +25,48 @@ FACT_KEYS = ["content_key", "account_key", "date_key"]
 SUBSCRIPTION_FACT_KEYS = ["account_key", "subscription_key", "date_key"]
 
 
-@dataclass
 class Dimensions:
-    """The final dimensions a fact build resolves against, built once per job."""
+    """The final dimensions a fact build resolves against.
+
+    Each dimension is built on first use and its lineage is cut once in the
+    shared checkpoint folder: a fact plan reads a dimension in several
+    branches (historical and daily rows, several lookups), and without the cut
+    every branch would rerun the dimension's whole build.
+    """
 
-    subscription: DataFrame
-    account: DataFrame
-    content: DataFrame | None = None
+    def __init__(self, subscription=None, account=None, content=None, spark=None, folder=None):
+        self._given = {"subscription": subscription, "account": account, "content": content}
+        self._spark = spark
+        self._folder = folder
+        self._built: dict[str, DataFrame] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, content: bool = True) -> "Dimensions":
-        """Build the dimensions once and cut their lineage in the shared checkpoint folder.
-
-        A fact plan reads each dimension in several branches (historical and
-        daily rows, several lookups); without the cut every branch would
-        rerun the dimension's whole build.
-        """
-        return cls(
-            subscription=build_dim_subscription_from(spark, folder).table.checkpoint(),
-            account=build_dim_account_from(spark, folder).table.checkpoint(),
-            content=build_dim_content_from(spark, folder).table.checkpoint() if content else None,
-        )
+        return cls(spark=spark, folder=folder)
+
+    def _get(self, name: str) -> DataFrame:
+        if self._given[name] is not None:
+            return self._given[name]
+        if name not in self._built:
+            build = {
+                "subscription": build_dim_subscription_from,
+                "account": build_dim_account_from,
+                "content": build_dim_content_from,
+            }[name]
+            self._built[name] = build(self._spark, self._folder).table.checkpoint()
+        return self._built[name]
+
+    @property
+    def subscription(self) -> DataFrame:
+        return self._get("subscription")
+
+    @property
+    def account(self) -> DataFrame:
+        return self._get("account")
+
+    @property
+    def content(self) -> DataFrame:
+        return self._get("content")
 
 
 # ---------------------------------------------------------------- content creation
