@@ -35,18 +35,16 @@ def fit(rows: DataFrame, id_col: str, features: str, label: str, smoothing: floa
     labelled = rows.where(F.col(label).isNotNull())
     feats = labelled.select(id_col, label, F.explode(features).alias("feature"))
     counts = feats.groupBy(label, "feature").agg(F.count(F.lit(1)).alias("n"))
-    vocabulary = counts.select("feature").distinct().agg(F.count(F.lit(1)).alias("v"))
+    # Vocabulary size and document count are scalars, planned as subqueries.
+    vocabulary = counts.select("feature").distinct().agg(F.count(F.lit(1))).scalar()
+    all_docs = labelled.agg(F.count(F.lit(1))).scalar()
     docs = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("docs"))
     totals = counts.groupBy(label).agg(F.sum("n").alias("total"))
-    all_docs = F.sum("docs").over(Window.partitionBy())
-    classes = (
-        docs.join(totals, label).join(vocabulary)
-        .select(
-            label,
-            (F.log(F.col("docs")) - F.log(all_docs)).alias("prior"),
-            (-F.log(F.col("total") + F.lit(smoothing) * F.col("v"))).alias("unseen"),
-            (F.col("total") + F.lit(smoothing) * F.col("v")).alias("denominator"),
-        )
+    classes = docs.join(totals, label).select(
+        label,
+        (F.log(F.col("docs")) - F.log(all_docs)).alias("prior"),
+        (-F.log(F.col("total") + F.lit(smoothing) * vocabulary)).alias("unseen"),
+        (F.col("total") + F.lit(smoothing) * vocabulary).alias("denominator"),
     )
     weights = counts.join(classes.select(label, "denominator"), label).select(
         "feature", label, F.log((F.col("n") + F.lit(smoothing)) / F.col("denominator")).alias("weight")
