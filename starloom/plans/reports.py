@@ -209,6 +209,7 @@ def weekend_content_share(spark: SparkSession, folder: str) -> DataFrame:
     dims = Dimensions.load(spark, folder)
     fact = build_fact_content_creation_from(spark, folder, dims).table
     types = dims.content.select("content_key", "content_type")
+    # The calendar has a fixed 7,670 rows, so broadcasting it is safe at any scale.
     calendar = F.broadcast(date_dimension(spark).select("date_key", "is_weekend"))
     joined = fact.join(types, "content_key", "left").join(calendar, "date_key", "left")
     return joined.groupBy(F.coalesce("content_type", F.lit(UNKNOWN_KEY)).alias("content_type")).agg(
