@@ -145,8 +145,12 @@ def current_version_counts(dim: DataFrame, natural_key: str) -> DataFrame:
 
 
 def key_collisions(rows: DataFrame, key_col: str, parts: list[str], id_col: str) -> DataFrame:
-    """Keys produced by two or more different combinations of ``parts``."""
-    combos = rows.select(key_col, *parts).distinct()
+    """Keys produced by two or more different combinations of ``parts``.
+
+    Rows whose key is NULL produced no key and are left out, so they never
+    gather into one group.
+    """
+    combos = rows.where(F.col(key_col).isNotNull()).select(key_col, *parts).distinct()
     return combos.groupBy(key_col).agg(
         F.count(F.lit(1)).alias("combinations"), F.array_sort(F.collect_set(id_col)).alias("ids")
     ).where(F.col("combinations") > 1)

@@ -93,3 +93,13 @@ def test_built_dimensions_pass_their_audits(spark, odd):
 
 def test_built_facts_resolve_every_key(spark, odd):
     assert audit_jobs.audit_fact_foreign_keys(spark, odd).count() == 0
+
+
+def test_key_collisions_ignore_missing_keys(spark):
+    # Made-up parts: ('1', '23') and ('12', '3') hash alike without a separator.
+    rows = spark.createDataFrame([(1, "1", "23"), (12, "12", "3"), (5, None, "x"), (6, None, "y")],
+                                 "id bigint, a string, b string")
+    from starloom.functions.keys import surrogate_key
+    keyed = rows.withColumn("k", surrogate_key(["a", "b"]))
+    found = [(r.combinations, list(r.ids)) for r in audits.key_collisions(keyed, "k", ["a", "b"], "id").collect()]
+    assert found == [(2, [1, 12])]
