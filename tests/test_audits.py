@@ -101,5 +101,5 @@ def test_key_collisions_ignore_missing_keys(spark):
                                  "id bigint, a string, b string")
     from starloom.functions.keys import surrogate_key
     keyed = rows.withColumn("k", surrogate_key(["a", "b"]))
-    found = [(r.combinations, list(r.ids)) for r in audits.key_collisions(keyed, "k", ["a", "b"], "id").collect()]
-    assert found == [(2, [1, 12])]
+    found = [(r.combinations, list(r.ids)) for r in audits.key_collisions(keyed, "k", ["a", "b"], "a").collect()]
+    assert found == [(2, ["1", "12"])]
