@@ -7,10 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, language, near_duplicates, packing, sequences, toxicity
+from starloom.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    neighbours,
+    packing,
+    page_text,
+    sequences,
+    suffix_tree,
+    toxicity,
+    url_filter,
+)
 from starloom.session import new_run_dir
 from starloom.sources.feeds import read_table
 
+# Urls to keep out and, where a longer rule says so, to keep in.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def vocabulary_file() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
@@ -88,3 +102,27 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents; a tenth of them is held out of training."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.coalesce(id_remainder(10) == 0, F.lit(False))
+    scored = suffix_tree.score_documents(spark, documents.select("doc_id", "text", (~held_out).alias("learn")))
+    return scored.withColumn("held_out", held_out)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the url of every page by the stated rules and those mined from them."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article text of every page."""
+    return page_text.main_texts(read_table(spark, folder, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 nearest vectors for every vector whose id is divisible by 20."""
+    return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
