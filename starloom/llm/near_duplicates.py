@@ -196,9 +196,14 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
     # Bands that several classes share, with the first class of each as its pivot.
     entries = own.select("doc_id", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("_last")).where("pivot < _last")
-    together = stored(spark, entries.join(shared.drop("_last"), "band").where("doc_id <> pivot").select("pivot", "doc_id").distinct(), "together")
+    shared = shared.drop("_last").hint("merge")
+    together = stored(spark, entries.join(shared, "band").where("doc_id <> pivot").select("pivot", "doc_id").distinct(), "together")
     likely = stored(spark, likely_pairs(together, own, percent / 100 - MARGIN).distinct(), "likely")
 
+    # Only candidates need their texts again, and both comparisons read the same ones.
+    candidates = likely.select("doc_id").union(likely.select("pivot")).distinct().hint("merge")
+    documents = stored(spark, documents.join(candidates, "doc_id", "left_semi"), "candidates")
+
     # A pivot is sent once to each block of the documents that it is compared with.
     part = F.pmod(F.xxhash64("doc_id"), F.lit(64))
     spread = likely.groupBy("pivot").agg(F.count("*").alias("n")).select("pivot", F.least(F.lit(64), F.ceil(F.col("n") / 1000)).alias("parts"))
