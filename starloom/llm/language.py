@@ -22,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.shared import bounded_batches
+
 UNKNOWN = "und"
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 
 
 @dataclass
@@ -40,8 +42,8 @@ def letters() -> np.ndarray:
     return np.fromiter((unicodedata.category(chr(c))[0] == "L" for c in range(0x110000)), bool, 0x110000)
 
 
-def gram_buckets(texts: list[str | None], longest: int, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For runs of texts: the first one's number, all their n-gram buckets, and each text's bounds in them."""
+def gram_buckets(texts: list[str | None], longest: int, buckets: int) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
+    """For runs of texts: the first one's number, their n-gram buckets by length, and each text's bounds in them."""
     first = 0
     while first < len(texts):
         run, held = [], 0
@@ -52,15 +54,18 @@ def gram_buckets(texts: list[str | None], longest: int, buckets: int) -> Iterato
         codes = np.where(letters()[codes], codes, 0).astype(np.uint32)
         bounds = np.concatenate([[0], np.cumsum([len(t) + 1 for t in run])])
         shift = np.uint32(32 - (buckets.bit_length() - 1))
-        gram, grams = np.zeros(len(codes), np.uint32), np.empty((len(codes), longest), np.uint32)
-        for n in range(longest):  # the n-gram that ends at each character
-            gram[n:] = (codes[n:] + np.uint32(1)) * np.uint32(0x9E3779B1) + np.concatenate([[0], gram[:-1]]).astype(np.uint32)[n:] * np.uint32(0x85EBCA6B)
-            grams[:, n] = (gram * np.uint32(0xC2B2AE35)) >> shift
         # Blanks in a row say nothing; a text without letters keeps no n-gram.
-        use = (codes > 0) | (np.concatenate([[0], codes[:-1]]) > 0)
+        use = codes > 0
+        use[1:] |= codes[:-1] > 0
         use[bounds[:-1]] &= codes[bounds[:-1]] > 0
-        kept = np.concatenate([[0], np.cumsum(use)])[bounds] * longest
-        yield first, grams[use].ravel(), kept
+        own = (codes + np.uint32(1)) * np.uint32(0x9E3779B1)
+        gram, grams = own, []
+        for _ in range(longest):  # the n-gram that ends at each character
+            grams.append((gram[use] * np.uint32(0xC2B2AE35)) >> shift)
+            longer = own.copy()
+            longer[1:] += gram[:-1] * np.uint32(0x85EBCA6B)
+            gram = longer
+        yield first, grams, np.concatenate([[0], np.cumsum(use)])[bounds]
         first += len(run)
 
 
@@ -79,12 +84,14 @@ def train(
                 table = totals.setdefault(name, np.zeros(buckets, np.int64))
                 documents[name] = documents.get(name, 0) + len(own)
                 for _, grams, _ in gram_buckets(own, longest, buckets):
-                    table += np.bincount(grams, minlength=buckets)
+                    for gram in grams:
+                        table += np.bincount(gram, minlength=buckets)
         for name, table in totals.items():
             used = np.flatnonzero(table)
             rows = [np.append(used, -1), np.append(table[used], documents[name])]  # bucket -1: the texts
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(rows[0])), *map(pa.array, rows)], names=["language", "bucket", "n"])
 
+    bounded_batches(texts.sparkSession)
     counts = texts.where(F.col(language).isNotNull()).select(text, language)
     counts = counts.mapInArrow(count, "language string, bucket bigint, n bigint")
     counts = counts.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -106,8 +113,9 @@ def identify(texts: list[str | None], model: LanguageModel) -> tuple[list[str],
         some = np.flatnonzero(np.diff(bounds))
         if not len(some):
             continue
-        total = np.stack([np.add.reduceat(w[grams].astype(np.float64), bounds[some]) for w in model.weights])
-        total += model.prior[:, None]
+        total = np.repeat(model.prior[:, None], len(some), axis=1)
+        for gram in grams:
+            total += [np.add.reduceat(w[gram], bounds[some], dtype=np.float64) for w in model.weights]
         best = total.argmax(axis=0)
         found[first + some] = names[best]
         score[first + some] = 1 / np.exp(total - total.max(axis=0)).sum(axis=0)

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
-from starloom.llm.shared import stored
+from starloom.llm.shared import bounded_batches, stored
 from starloom.llm.words import find_words, mix, shingle_hashes, text_blocks
 
 BANDS, ROWS = 32, 5
@@ -186,6 +186,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
 
     ``component_id`` is the least document id of the component.
     """
+    bounded_batches(spark)
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
     sketched = stored(spark, sketches(documents, size), "sketches")
     prints = ["n_shingles", "print_a", "print_b"]

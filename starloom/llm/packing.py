@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.shared import stored
+from starloom.llm.shared import bounded_batches, stored
 from starloom.llm.tokens import encoder
 
 PIECES = (
@@ -103,6 +103,7 @@ def pack(
     ids_crc32 (of the ids as little-endian 32-bit numbers), doc_tokens,
     sequence_id and offset. Offsets in a sequence run from 0 without a gap.
     """
+    bounded_batches(spark)
     pieces = stored(spark, document_pieces(documents, vocabulary_file, capacity, least, end_id), "pieces")
     held = pieces.groupBy("worker", "class").agg(F.count("*").alias("held"))
     by_class = Window.partitionBy("class")

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from starloom.llm.shared import bounded_batches
 from starloom.llm.tokens import encoder
 
 SEQUENCES = (
@@ -151,4 +152,5 @@ def packed_sequences(
 
 def write_sequences(documents: DataFrame, path: str, vocabulary_file: str, **settings) -> None:
     """Store the packed sequences as Parquet in a new folder."""
+    bounded_batches(documents.sparkSession)
     packed_sequences(documents, vocabulary_file, **settings).write.option("compression", "zstd").parquet(path)

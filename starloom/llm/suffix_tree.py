@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.shared import stored
+from starloom.llm.shared import bounded_batches, stored
 from starloom.llm.words import find_words, mix, span_hashes, text_blocks
 
 END = b"\xff"  # no UTF-8 text holds this byte
@@ -216,6 +216,7 @@ def score_documents(spark: SparkSession, documents: DataFrame, frequent_share: f
     base_score (by single-word counts with 0.1 added to each) and score (by the
     tree), both log10 probabilities of the whole text.
     """
+    bounded_batches(spark)
     documents = documents.select(F.col("doc_id").cast("bigint"), "text", "learn")
     learned = documents.where("learn").count()
     end = spark.createDataFrame([(END, learned)], "word binary, n bigint")

@@ -16,8 +16,8 @@ import pyarrow as pa
 
 from starloom.llm.words import span_hashes, text_blocks
 
-# A worker forgets its pieces when it holds this many (about 50 bytes each).
-KNOWN_PIECES = 3_000_000
+# A worker forgets its pieces when it holds this many (about 40 bytes each).
+KNOWN_PIECES = 1_000_000
 # First bytes of white space, ASCII or not: no cut before them.
 _BLANKS = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _encoders: dict[str, "PieceEncoder"] = {}

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.shared import bounded_batches
 from starloom.llm.words import NOT_LETTERS, find_words, mix, text_blocks
 
 _PAIR, _SKIP = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
@@ -107,6 +108,7 @@ def train(labelled: DataFrame, sample: int = 20_000, bits: int = 20, passes: int
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], names=["coordinate", "weight"])
 
+    bounded_batches(labelled.sparkSession)
     turn = F.xxhash64("doc_id")
     rows = labelled.where(F.col("toxic").isin(0, 1))
     count = rows.count()

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 # Byte classes: what separates words. Bytes of non-ASCII characters always belong to words.
 _BYTES = np.arange(256)
