@@ -64,7 +64,7 @@ def current_not_open_ended(dim: DataFrame) -> DataFrame:
 
 
 def overlapping_versions(dim: DataFrame, natural_key: str, key_col: str) -> DataFrame:
-    """Versions that share at least one day with another version of the same entity.
+    """Versions that share at least one day with a version of the same entity that has another key.
 
     Two versions overlap when each starts on or before the other ends. The
     test sweeps each entity's versions in date order, without pairing them,
@@ -119,7 +119,11 @@ def overlapping_versions(dim: DataFrame, natural_key: str, key_col: str) -> Data
         | (~F.col("v._empty") & (F.col("_empty_end") >= start))
         | (F.col("v._empty") & (F.col("_any_end") >= start))
     )
-    return swept.where((F.col("kind") == 1) & hit).select(*[F.col(f"v.{c}").alias(c) for c in cols])
+    found = swept.where((F.col("kind") == 1) & hit).select(*[F.col(f"v.{c}").alias(c) for c in cols])
+    # Repeated rows of one key overlap each other, but they are no second version.
+    keys = Window.partitionBy(natural_key)
+    several = found.withColumn("_several", F.min(key_col).over(keys) != F.max(key_col).over(keys))
+    return several.where("_several").drop("_several")
 
 
 def version_gaps(dim: DataFrame, natural_key: str, key_col: str) -> DataFrame:

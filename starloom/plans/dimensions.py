@@ -22,6 +22,7 @@ from starloom.operators.scd1 import scd1_load, scd1_upsert
 from starloom.operators.scd2 import scd2_apply, versioned_load
 from starloom.plans import model
 from starloom.sources.feeds import read_table
+from starloom.sources.tables import store_built
 
 SUBSCRIPTION_COLUMNS = ["subscription_id", "subscription_name", "max_contents_per_month", "created_at", "updated_at"]
 SUBSCRIPTION_COMPARED = ["subscription_name", "max_contents_per_month", "updated_at"]
@@ -82,7 +83,8 @@ def build_dim_subscription_from(spark: SparkSession, folder: str) -> Built:
 
 def build_dim_subscription(spark: SparkSession, folder: str) -> DataFrame:
     """Type 1 plan dimension after the historical extract and every daily batch."""
-    return build_dim_subscription_from(spark, folder).table
+    built = build_dim_subscription_from(spark, folder)
+    return store_built(spark, "dim_subscription", built.table, built.quarantine)
 
 
 def scd1_initial_load_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +156,8 @@ def build_dim_account_from(spark: SparkSession, folder: str, through: dt.date |
 
 def build_dim_account(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 account dimension after the historical extract and every daily batch."""
-    return build_dim_account_from(spark, folder).table
+    built = build_dim_account_from(spark, folder)
+    return store_built(spark, "dim_account", built.table, built.quarantine)
 
 
 def scd2_initial_load_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,7 +292,8 @@ def build_dim_content_from(spark: SparkSession, folder: str) -> Built:
 
 def build_dim_content(spark: SparkSession, folder: str) -> DataFrame:
     """Hybrid content dimension after the historical extracts and every daily batch."""
-    return build_dim_content_from(spark, folder).table
+    built = build_dim_content_from(spark, folder)
+    return store_built(spark, "dim_content", built.table, built.quarantine)
 
 
 def scd2_initial_load_contents(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,7 +381,8 @@ def product_dimension(spark: SparkSession, extracts: DataFrame, dim: DataFrame |
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Hybrid product dimension from the staging extracts, one batch per extract day."""
-    return product_dimension(spark, read_table(spark, folder, "product_extracts")).table
+    built = product_dimension(spark, read_table(spark, folder, "product_extracts"))
+    return store_built(spark, "dim_product", built.table, built.quarantine)
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:

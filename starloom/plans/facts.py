@@ -17,8 +17,9 @@ from starloom.operators.calendar import in_calendar
 from starloom.operators.facts import above_high_water, first_seen, key_lookup, point_in_time_lookup
 from starloom.operators.hygiene import as_quarantine
 from starloom.plans import model
-from starloom.plans.dimensions import Built, build_dim_account_from, build_dim_content_from, build_dim_subscription_from
+from starloom.plans.dimensions import Built, build_dim_account, build_dim_content, build_dim_subscription
 from starloom.sources.feeds import read_table
+from starloom.sources.tables import store_built
 
 OUTSIDE_CALENDAR = "outside_calendar"
 FACT_KEYS = ["content_key", "account_key", "date_key"]
@@ -49,11 +50,12 @@ class Dimensions:
             return self._given[name]
         if name not in self._built:
             build = {
-                "subscription": build_dim_subscription_from,
-                "account": build_dim_account_from,
-                "content": build_dim_content_from,
+                "subscription": build_dim_subscription,
+                "account": build_dim_account,
+                "content": build_dim_content,
             }[name]
-            self._built[name] = build(self._spark, self._folder).table.checkpoint()
+            # Stored as columns, so that lookups read only the few that they need.
+            self._built[name] = build(self._spark, self._folder)
         return self._built[name]
 
     @property
@@ -116,7 +118,8 @@ def build_fact_content_creation_from(spark: SparkSession, folder: str, dims: Dim
 
 def build_fact_content_creation(spark: SparkSession, folder: str) -> DataFrame:
     """Factless content creation fact after the historical load and every daily batch."""
-    return build_fact_content_creation_from(spark, folder).table
+    built = build_fact_content_creation_from(spark, folder)
+    return store_built(spark, "fact_content_creation", built.table, built.quarantine, ["date_key"])
 
 
 def content_creation_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +181,8 @@ def build_fact_subscription_snapshot_from(spark: SparkSession, folder: str, dims
 
 def build_fact_subscription_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Subscription snapshot fact after the seed and every daily batch."""
-    return build_fact_subscription_snapshot_from(spark, folder)
+    built = build_fact_subscription_snapshot_from(spark, folder)
+    return store_built(spark, "fact_subscription_snapshot", built, by=["date_key"])
 
 
 def subscription_snapshot_seed(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,7 +261,8 @@ def build_fact_subscription_start_from(spark: SparkSession, folder: str, dims: D
 
 def build_fact_subscription_start(spark: SparkSession, folder: str) -> DataFrame:
     """First-seen subscription fact after the historical load and every daily batch."""
-    return build_fact_subscription_start_from(spark, folder)
+    built = build_fact_subscription_start_from(spark, folder)
+    return store_built(spark, "fact_subscription_start", built, by=["date_key"])
 
 
 def subscription_first_seen_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,7 +316,7 @@ def count_changers(fact: DataFrame, entity: str, value: str) -> DataFrame:
 
 def count_plan_changers(spark: SparkSession, folder: str) -> DataFrame:
     """How many accounts changed plan, counted by account version over the snapshot fact."""
-    return count_changers(build_fact_subscription_snapshot(spark, folder), "account_key", "subscription_key")
+    return count_changers(build_fact_subscription_snapshot_from(spark, folder), "account_key", "subscription_key")
 
 
 def count_plan_changers_by_account(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from starloom.functions.keys import UNKNOWN_KEY, date_key
 from starloom.operators.analysis import dense_top_ranks, first_of_sequence_changes, preview
 from starloom.operators.calendar import date_dimension
 from starloom.operators.classify import fit, predict, tokens
-from starloom.plans.dimensions import build_dim_account, build_dim_content, build_dim_subscription
+from starloom.plans.dimensions import build_dim_account_from, build_dim_content_from, build_dim_subscription_from
 from starloom.plans.facts import Dimensions, build_fact_content_creation_from, build_fact_subscription_snapshot_from
 from starloom.sources.feeds import read_table
 
@@ -69,7 +70,7 @@ def current_plan_per_account(spark: SparkSession, folder: str) -> DataFrame:
     latest = plan_starts(spark, folder).groupBy("account_id").agg(
         F.max(F.struct("start_date", "subscription_id")).alias("s")
     )
-    names = build_dim_subscription(spark, folder).where(F.col("subscription_id") >= 0).select(
+    names = build_dim_subscription_from(spark, folder).table.where(F.col("subscription_id") >= 0).select(
         "subscription_id", "subscription_name"
     )
     return latest.select("account_id", F.col("s.subscription_id").alias("subscription_id"),
@@ -143,7 +144,7 @@ def quota_overruns(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.max(F.struct("start_date", "subscription_id")).alias("s"))
         .select("account_id", "year_month", "contents", F.col("s.subscription_id").alias("subscription_id"))
     )
-    quotas = build_dim_subscription(spark, folder).where(F.col("subscription_id") >= 0).select(
+    quotas = build_dim_subscription_from(spark, folder).table.where(F.col("subscription_id") >= 0).select(
         "subscription_id", "max_contents_per_month"
     )
     return (
@@ -156,14 +157,14 @@ def quota_overruns(spark: SparkSession, folder: str) -> DataFrame:
 def dim_account_as_of(spark: SparkSession, folder: str, day: dt.date | str = "2025-01-10") -> DataFrame:
     """Every account as it was on ``day``."""
     d = F.lit(day).cast("date")
-    return build_dim_account(spark, folder).where(
+    return build_dim_account_from(spark, folder).table.where(
         F.col("account_id").isNotNull() & (F.col("valid_from") <= d) & (d <= F.col("valid_to"))
     ).select("account_id", "account_key", "account_name", "email", "valid_from", "valid_to")
 
 
 def dimension_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every account version opened by a daily batch, with the values it replaced."""
-    dim = build_dim_account(spark, folder).where(F.col("account_id").isNotNull())
+    dim = build_dim_account_from(spark, folder).table.where(F.col("account_id").isNotNull())
     day = F.datediff("valid_from", F.lit("1900-01-01").cast("date"))
     earlier = Window.partitionBy("account_id").orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
     previous = F.max_by(F.struct("account_name", "email"), F.struct("valid_from", "valid_to", "account_key"))
@@ -186,7 +187,7 @@ def dimension_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_duration_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Current contents per category: how many, and their average and total duration."""
-    current = build_dim_content(spark, folder).where(F.col("is_current") & F.col("content_id").isNotNull())
+    current = build_dim_content_from(spark, folder).table.where(F.col("is_current") & F.col("content_id").isNotNull())
     return current.groupBy("category").agg(
         F.count(F.lit(1)).alias("contents"),
         F.avg("duration").cast("double").alias("avg_duration"),
@@ -196,8 +197,8 @@ def content_duration_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_accounts_by_email(spark: SparkSession, folder: str) -> DataFrame:
     """Emails shared by several accounts once case and surrounding blanks are ignored."""
-    current = build_dim_account(spark, folder).where(F.col("is_current") & F.col("account_id").isNotNull())
-    normalized = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
+    current = build_dim_account_from(spark, folder).table.where(F.col("is_current") & F.col("account_id").isNotNull())
+    normalized = F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
     ids = current.select(normalized.alias("email_normalized"), "account_id").distinct()
     return ids.groupBy("email_normalized").agg(
         F.count(F.lit(1)).alias("accounts"), F.array_sort(F.collect_list("account_id")).alias("account_ids")
@@ -261,7 +262,7 @@ def approx_duration_quantiles_by_type(spark: SparkSession, folder: str) -> DataF
     A KLL sketch with k = 2000 keeps a group's values exactly until it holds
     more than k of them and then bounds the rank error well under 1% of n.
     """
-    current = build_dim_content(spark, folder).where(
+    current = build_dim_content_from(spark, folder).table.where(
         F.col("is_current") & F.col("content_id").isNotNull() & F.col("duration").isNotNull()
     )
     sketches = current.groupBy("content_type").agg(
@@ -279,15 +280,17 @@ def approx_duration_quantiles_by_type(spark: SparkSession, folder: str) -> DataF
 def approx_heavy_publishers(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Accounts publishing at least ``share`` of all content rows, from a frequent-items sketch.
 
-    The sketch tracks at most 10,000 items per task and merges across tasks;
-    its count error stays below 0.035% of the rows. Accounts are kept when
+    At most 1 / share accounts can reach the share, so the sketch returns a few
+    more than that and tracks a hundred times as many per task, which keeps its
+    count error below 4% of the threshold. Accounts are kept when
     the estimate reaches 95% of the threshold, which keeps every account at
     or above it and none below 90% of it.
     """
+    returned = math.ceil(1.2 / share) + 1
     rows = _content_rows(spark, folder, ["account_id"]).where(F.col("account_id").isNotNull())
     summary = rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr("approx_top_k(account_id, 1000, 10000)").alias("top"),
+        F.expr(f"approx_top_k(account_id, {returned}, {100 * returned})").alias("top"),
     )
     items = summary.select("n", F.explode("top").alias("t"))
     return items.where(F.col("t.count") >= F.lit(share * 0.95) * F.col("n")).select(
@@ -316,7 +319,7 @@ def impute_content_category(spark: SparkSession, folder: str) -> DataFrame:
     category, from their title and description words, type and duration band,
     and applied to the current versions without one.
     """
-    current = build_dim_content(spark, folder).where(F.col("is_current") & F.col("content_id").isNotNull())
+    current = build_dim_content_from(spark, folder).table.where(F.col("is_current") & F.col("content_id").isNotNull())
     featured = _category_features(current)
     model = fit(featured, "content_key", "features", "category")
     missing = featured.where(F.col("category").isNull())

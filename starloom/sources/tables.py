@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from starloom.session import new_run_dir
+
 MANIFEST_DDL = "kind string, name string, paths array<string>, counts map<string,bigint>"
 
 
@@ -133,6 +135,17 @@ class ModelStore:
         return epoch
 
 
+def store_built(
+    spark: SparkSession, name: str, table: DataFrame, quarantine: DataFrame | None = None, by: list[str] | None = None
+) -> DataFrame:
+    """Store a built table, and next to it the rows rejected on the way, in a new folder; return what was stored."""
+    store = ModelStore(spark, new_run_dir(spark, name))
+    path = store.stage(name, table, by)
+    if quarantine is not None:
+        store.stage(f"{name}_quarantine", quarantine)
+    return spark.read.schema(table.schema).parquet(path).select(table.columns)
+
+
 def schema_with_comments(schema: StructType, comments: dict[str, str]) -> StructType:
     return StructType(
         [StructField(f.name, f.dataType, f.nullable, {**f.metadata, "comment": comments.get(f.name, "")})

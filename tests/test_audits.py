@@ -103,3 +103,12 @@ def test_key_collisions_ignore_missing_keys(spark):
     keyed = rows.withColumn("k", surrogate_key(["a", "b"]))
     found = [(r.combinations, list(r.ids)) for r in audits.key_collisions(keyed, "k", ["a", "b"], "a").collect()]
     assert found == [(2, ["1", "12"])]
+
+
+def test_repeated_key_is_no_second_version(spark):
+    """Two rows of one key share days but are one version; another key makes an overlap."""
+    rows = [(1, "a", "2025-01-01", "2025-01-31"), (1, "a", "2025-01-01", "2025-01-31"),
+            (2, "b", "2025-01-01", "2025-01-31"), (2, "c", "2025-01-15", "2025-02-10")]
+    dim = spark.createDataFrame(rows, "id int, k string, f string, t string").selectExpr(
+        "id", "k", "date(f) AS valid_from", "date(t) AS valid_to")
+    assert {r.k for r in audits.overlapping_versions(dim, "id", "k").collect()} == {"b", "c"}

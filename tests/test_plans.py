@@ -15,7 +15,7 @@ def plan(df) -> str:
 
 
 def test_lookup_is_an_equi_join(spark, small):
-    dim = dimensions.build_dim_account(spark, small)
+    dim = dimensions.build_dim_account_from(spark, small).table
     contents = spark.read.parquet(f"{small}/contents_historical.parquet")
     looked = point_in_time_lookup(contents, dim, "account_id", "account_id", "account_key", F.col("created_at"), "k")
     text = plan(looked)
@@ -30,7 +30,8 @@ def test_overlap_audit_pairs_nothing(spark, small):
 
 
 def test_only_file_decoding_runs_python(spark, small):
-    for df in (dimensions.build_dim_content(spark, small), facts.build_fact_content_creation(spark, small)):
+    built = (dimensions.build_dim_content_from(spark, small), facts.build_fact_content_creation_from(spark, small))
+    for df in (b.table for b in built):
         text = plan(df)
         assert not any(n in text for n in PYTHON + NESTED)
     assert any(n in plan(ingest.decode_extract_files(spark, small)) for n in PYTHON)
