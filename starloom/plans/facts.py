@@ -8,12 +8,14 @@ distinct key combination.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import UNKNOWN_KEY, date_key
+from starloom.functions.keys import CALENDAR_END, CALENDAR_START, UNKNOWN_KEY, date_key
 from starloom.operators.batches import earliest_batch
-from starloom.operators.calendar import in_calendar
+from starloom.operators.calendar import date_dimension, in_calendar
 from starloom.operators.facts import above_high_water, first_seen, key_lookup, point_in_time_lookup
 from starloom.operators.hygiene import as_quarantine
 from starloom.plans import model
@@ -314,6 +316,24 @@ def count_changers(fact: DataFrame, entity: str, value: str) -> DataFrame:
     return changers.agg(F.count(F.lit(1)).cast("bigint").alias("plan_changers"))
 
 
+def build_dim_date(
+    spark: SparkSession, folder: str, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+) -> DataFrame:
+    """Store the calendar dimension, and next to it the fact date keys that it lacks, counted by fact table."""
+    calendar, dims = date_dimension(spark, start, end), Dimensions.load(spark, folder)
+    built = {
+        "fact_content_creation": build_fact_content_creation_from(spark, folder, dims).table,
+        "fact_subscription_snapshot": build_fact_subscription_snapshot_from(spark, folder, dims),
+        "fact_subscription_start": build_fact_subscription_start_from(spark, folder, dims),
+    }
+    missing = [
+        fact.groupBy(F.lit(name).alias("fact_table"), "date_key").agg(F.count("*").alias("fact_rows"))
+        .join(calendar, "date_key", "left_anti")
+        for name, fact in built.items()
+    ]
+    return store_built(spark, "dim_date", calendar, missing[0].unionByName(missing[1]).unionByName(missing[2]))
+
+
 def count_plan_changers(spark: SparkSession, folder: str) -> DataFrame:
     """How many accounts changed plan, counted by account version over the snapshot fact."""
     return count_changers(build_fact_subscription_snapshot_from(spark, folder), "account_key", "subscription_key")

@@ -1,5 +1,6 @@
 """Fact builds against the plain-Python reading of their rules."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -56,3 +57,12 @@ def test_lookups_keep_row_counts(spark, folder):
     assert facts.point_in_time_account_lookup(spark, folder).count() == n
     n = len(brute.rows(folder, "accounts_subscription_historical"))
     assert facts.subscription_key_lookup(spark, folder).count() == n
+
+
+def test_calendar_dimension_reports_missing_days(spark, small):
+    assert facts.build_dim_date(spark, small).count() == 7670
+    short = facts.build_dim_date(spark, small, start=dt.date(2025, 1, 1), end=dt.date(2025, 1, 7))
+    assert [r.date_key for r in short.orderBy("date_key").collect()] == list(range(20250101, 20250108))
+    root = short.inputFiles()[0].rsplit("/dim_date/", 1)[0]
+    missing = spark.read.parquet(f"{root}/dim_date_quarantine/*").collect()
+    assert missing and all(not 20250101 <= r.date_key <= 20250107 and r.fact_rows > 0 for r in missing)
