@@ -17,7 +17,7 @@ from starloom.functions.keys import surrogate_key
 from starloom.operators.batches import earliest_batch, select_batches
 from starloom.operators.eav import flatten
 from starloom.operators.hybrid import HybridResult, HybridSpec, hybrid_apply
-from starloom.operators.hygiene import clean_batches, empty_quarantine
+from starloom.operators.hygiene import clean_batches
 from starloom.operators.scd1 import scd1_load, scd1_upsert
 from starloom.operators.scd2 import scd2_apply, versioned_load
 from starloom.plans import model
@@ -178,10 +178,6 @@ def rebuild_account_history_as_of(spark: SparkSession, folder: str, cutoff: dt.d
     return build_dim_account_from(spark, folder, through=cutoff).table
 
 
-def no_quarantine(spark: SparkSession) -> DataFrame:
-    return empty_quarantine(spark)
-
-
 # ---------------------------------------------------------------- contents (hybrid)
 
 CONTENT_COLUMNS = ["content_id", "account_id", "title", "description", "content_type", "created_at", "updated_at"]
@@ -291,8 +287,16 @@ def build_dim_content_from(spark: SparkSession, folder: str) -> Built:
 
 
 def build_dim_content(spark: SparkSession, folder: str) -> DataFrame:
-    """Hybrid content dimension after the historical extracts and every daily batch."""
-    built = build_dim_content_from(spark, folder)
+    """Hybrid content dimension after the historical extracts and every daily batch.
+
+    The changes of all batches, as they were classified, are stored beside it.
+    """
+    built, applied = content_dimension(spark, *_content_feeds(spark, folder))
+    changes = applied.events.select(
+        F.col("r.extract_date").alias("extract_date"), "content_id", F.col("e.upd_flag").alias("upd_flag"),
+        F.col("e.scd_type").alias("scd_type"), F.col("e.reason").alias("rejected_for"),
+    )
+    store_built(spark, "content_changes", changes)
     return store_built(spark, "dim_content", built.table, built.quarantine)
 
 
@@ -330,15 +334,15 @@ def merge_partial_content_feeds(spark: SparkSession, folder: str, extract_date=N
 
 
 def classify_content_changes(spark: SparkSession, folder: str, extract_date=None) -> DataFrame:
-    """Change flags of one daily content batch against the current versions."""
+    """Change flags of one daily content batch against the current versions, stored for inspection before it applies."""
     _, applied = _one_content_batch(spark, folder, extract_date)
-    e = applied.events
-    return e.select(
+    changes = applied.events.select(
         "content_id",
         F.col("e.upd_flag").alias("upd_flag"),
         F.col("e.scd_type").alias("scd_type"),
         F.col("_cur_key").alias("existing_key"),
     )
+    return store_built(spark, "content_changes", changes)
 
 
 def scd_hybrid_apply_contents(spark: SparkSession, folder: str, extract_date=None) -> DataFrame:

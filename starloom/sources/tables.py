@@ -11,6 +11,7 @@ place. Appending to a fact adds a folder to its list instead of rewriting it.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, field
 from functools import reduce
@@ -38,27 +39,27 @@ def comments_of(df: DataFrame) -> dict[str, str]:
     return {f.name: f.metadata.get("comment", "") for f in df.schema.fields}
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 @dataclass
 class Epoch:
-    """The published state of a store: table folders, row counts and applied batches."""
+    """The published state of a store: table folders, row counts, applied batches and table schemas."""
 
     number: int
     tables: dict[str, list[str]] = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
     batches: dict[str, dict[str, int]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    schemas: dict[str, StructType] = field(default_factory=dict)
 
     def copy(self) -> "Epoch":
         return Epoch(self.number, {k: list(v) for k, v in self.tables.items()}, dict(self.rows),
-                     {k: dict(v) for k, v in self.batches.items()}, dict(self.marks))
+                     {k: dict(v) for k, v in self.batches.items()}, dict(self.marks), dict(self.schemas))
 
 
 class ModelStore:
-    """Versioned Parquet tables under ``root`` with manifest-based publishing."""
+    """Versioned Parquet tables under ``root`` with manifest-based publishing.
+
+    A store takes one writer at a time; any number of readers may use it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -84,30 +85,43 @@ class ModelStore:
                 epoch.rows[row.name] = int(row.counts["rows"])
             elif row.kind == "mark":
                 epoch.marks[row.name] = int(row.counts["mark"])
+            elif row.kind == "schema":
+                epoch.schemas[row.name] = StructType.fromJson(json.loads(row.paths[0]))
             else:
                 epoch.batches[row.name] = dict(row.counts)
         return epoch
 
     def read(self, table: str, epoch: Epoch | None = None, schema: StructType | None = None) -> DataFrame:
-        """A table as the epoch names it: the union of its folders."""
+        """A table as the epoch names it: the union of its folders.
+
+        The schema kept in the manifest also describes partition columns, which
+        the files lack, and spares a look into every folder.
+        """
         epoch = epoch or self.latest()
+        schema = schema or epoch.schemas.get(table)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         parts = [reader.parquet(p) for p in epoch.tables[table]]
-        return reduce(lambda a, b: a.unionByName(b), parts)
+        rows = reduce(lambda a, b: a.unionByName(b), parts)
+        # Spark drops the descriptions of partition columns on reading.
+        comments = {f.name: f.metadata["comment"] for f in schema.fields if "comment" in f.metadata} if schema else {}
+        return with_comments(rows, comments) if comments else rows
 
     # -- writing
 
-    def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write one immutable table version and return its folder.
+    def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None, append: bool = False) -> str:
+        """Write one immutable table version, or a part to append, and return its folder.
 
         A partitioned table is first range-partitioned on the partition
         columns followed by the remaining columns: each task then holds a
         contiguous run of partition values, so a write produces about one
         file per value plus one per task, and a value holding a large share
         of the rows is split across several tasks instead of landing in one.
+        A part to append holds few values, so its tasks follow from its size.
         """
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        if partition_by:
+        if partition_by and append:
+            writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+        elif partition_by:
             rest = [c for c in df.columns if c not in partition_by]
             # An explicit count keeps adaptive execution from folding the
             # ranges into a few tasks that would write every folder in turn.
@@ -122,13 +136,14 @@ class ModelStore:
     def publish(self, epoch: Epoch) -> Epoch:
         """Commit ``epoch`` as the manifest after the one it was read from.
 
-        The write fails if another run already committed that epoch, so two
-        writers cannot both publish on top of the same state.
+        The write fails if an earlier run has committed that epoch since. Two
+        runs that publish at the same moment are not kept apart.
         """
         number = epoch.number + 1
         rows = [("table", name, paths, {"rows": epoch.rows.get(name, 0)}) for name, paths in epoch.tables.items()]
         rows += [("batch", name, [], counts) for name, counts in epoch.batches.items()]
         rows += [("mark", name, [], {"mark": mark}) for name, mark in epoch.marks.items()]
+        rows += [("schema", name, [schema.json()], {}) for name, schema in epoch.schemas.items()]
         manifest = self.spark.createDataFrame(rows, MANIFEST_DDL)
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_manifests/epoch={number}")
         epoch.number = number
