@@ -1,6 +1,8 @@
-"""Scoring texts with a probabilistic suffix tree over the letters of their words.
+"""Scoring texts with a probabilistic suffix tree over words and the letters of words.
 
-The tree predicts the next byte of a word from the bytes before it, back to the
+The upper part of the tree (``word_contexts``) predicts a word from the words
+before it. The lower part spells words, which smooths the frequencies of words
+and gives those never seen their share. It predicts the next byte of a word from the bytes before it, back to the
 start of the word at most. A longer context is kept only if it is frequent
 enough and its next-byte distribution diverges from that of the context one
 byte shorter (Ron, Singer and Tishby, "The power of amnesia", 1996). Kept
@@ -12,7 +14,8 @@ vocabulary, not to the texts, and each distinct word is scored once. The symbols
 of a text are the training words, one symbol for any other word, and the closing
 symbol. A training word's frequency is smoothed with the probability that the
 tree gives its letters; what the tree leaves over belongs to words never seen.
-A text's score is the sum over its symbols. Frequent words are
+A text's score is the sum over its symbols, each after its longest kept context
+of words. Frequent words are
 looked up in a broadcast list whose length is bounded by the share of the
 corpus that a word in it must have; all others are joined by shuffling.
 
@@ -32,21 +35,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.shared import bounded_batches, stored
+from starloom.llm.word_contexts import HELD_ROWS, Symbols, combined, fit_contexts, summed
 from starloom.llm.words import find_words, mix, span_hashes, text_blocks
 
 END = b"\xff"  # no UTF-8 text holds this byte
 DEPTH = 5
-HELD_ROWS = 1_500_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and the sums of their values."""
-    codes, distinct = pd.factorize(keys)
-    return distinct, np.bincount(codes, values, len(distinct)).astype(np.int64)
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, n) of all texts (text, learn); n counts the occurrences in texts to learn from."""
 
@@ -148,24 +145,13 @@ def fit(spark: SparkSession, vocabulary: DataFrame, share: float = 1e-5, diverge
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values, held = [], [], 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            key, row = transitions(batch.column(0))
-            key, n = summed(key, batch.column(1).to_numpy()[row])
-            keys.append(key)
-            values.append(n)
-            held += len(key)
-            if held > HELD_ROWS:
-                key, n = summed(np.concatenate(keys), np.concatenate(values))
-                keys, values, held = [key], [n], 0
-                if len(key) > HELD_ROWS // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["key", "n"])
-                    keys, values = [], []
-        if keys:
-            key, n = summed(np.concatenate(keys), np.concatenate(values))
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["key", "n"])
+        def parts():
+            for batch in batches:
+                if batch.num_rows:
+                    key, row = transitions(batch.column(0))
+                    yield summed(key, batch.column(1).to_numpy()[row])
+
+        return combined(parts())
 
     full = vocabulary.where("n > 0").select("word", "n").mapInArrow(count, "key bigint, n bigint")
     full = full.groupBy("key").agg(F.sum("n").alias("n"))
@@ -209,12 +195,16 @@ def score_words(spark: SparkSession, vocabulary: DataFrame, tree: SuffixTree) ->
     return vocabulary.select("word", "n").mapInArrow(score, "key bigint, n bigint, chance double")
 
 
-def score_documents(spark: SparkSession, documents: DataFrame, frequent_share: float = 5e-6) -> DataFrame:
+def score_documents(
+    spark: SparkSession, documents: DataFrame, frequent_share: float = 5e-6, common_share: float = 1e-3
+) -> DataFrame:
     """Score documents (doc_id, text, learn) with a tree learned from those marked ``learn``.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (by single-word counts with 0.1 added to each) and score (by the
-    tree), both log10 probabilities of the whole text.
+    tree), both log10 probabilities of the whole text. Words with ``frequent_share``
+    of the corpus are symbols of contexts; those with ``common_share`` may stand in
+    contexts of two words.
     """
     bounded_batches(spark)
     documents = documents.select(F.col("doc_id").cast("bigint"), "text", "learn")
@@ -236,12 +226,19 @@ def score_documents(spark: SparkSession, documents: DataFrame, frequent_share: f
     often = (F.col("n") >= frequent_share * size["tokens"]) | (F.col("key") == end_key)
     table = words.where(often).toPandas().sort_values("key")  # 1 / frequent_share rows at most, and the closing symbol
     columns = {c: table[c].to_numpy() for c in table}
-    shared = spark.sparkContext.broadcast(columns)
+    closing = int(np.searchsorted(columns["key"], end_key))
+    counts = columns["n"].astype(np.int64)
+    common = np.append(False, counts >= common_share * size["tokens"])
+    common[closing + 1] = True
+    symbols = Symbols(columns["key"], counts, common, closing + 1)
+    listed = 10 ** columns["chance"]
+    alone = np.append(max(1e-12, 1 - listed.sum()), listed)  # the first symbol stands for all words outside the list
+    tree = fit_contexts(spark, documents.where("learn"), symbols, alone, int(size["tokens"]))
+    shared = spark.sparkContext.broadcast((columns, symbols, tree))
     sums = ["n_tokens", "n_known", "base_score", "score"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        t = shared.value
-        closing = int(np.searchsorted(t["key"], end_key))
+        t, symbols, tree = shared.value
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch.column(2)):
                 count, found = last - first, find_words(data, offsets)
@@ -252,6 +249,7 @@ def score_documents(spark: SparkSession, documents: DataFrame, frequent_share: f
                 at, own = at[codes][known], text[known]
                 totals = [np.diff(found.bounds) + 1.0, np.bincount(own, t["n"][at] > 0, count) + (t["n"][closing] > 0)]
                 totals += [np.bincount(own, t[c][at], count) + t[c][closing] for c in ("base", "chance")]
+                totals[3] += tree.gain(found, symbols)
                 # Words outside the list: one row per text and word, to be joined.
                 rare, times = np.unique(text[~known].astype(np.int64) * len(keys) + codes[~known], return_counts=True)
                 owner = np.concatenate([np.arange(count), rare // max(1, len(keys))])
