@@ -246,17 +246,18 @@ def score_documents(
                 codes, keys = pd.factorize(found.hash.view(np.int64))
                 at = np.minimum(np.searchsorted(t["key"], keys), len(t["key"]) - 1)
                 known = (t["key"][at] == keys)[codes]
+                places = symbols.places(np.where(known, at[codes] + 1, 0), found.bounds)
                 at, own = at[codes][known], text[known]
                 totals = [np.diff(found.bounds) + 1.0, np.bincount(own, t["n"][at] > 0, count) + (t["n"][closing] > 0)]
                 totals += [np.bincount(own, t[c][at], count) + t[c][closing] for c in ("base", "chance")]
-                totals[3] += tree.gain(found, symbols)
+                totals[3] += tree.gain(places, found.bounds)
                 # Words outside the list: one row per text and word, to be joined.
                 rare, times = np.unique(text[~known].astype(np.int64) * len(keys) + codes[~known], return_counts=True)
                 owner = np.concatenate([np.arange(count), rare // max(1, len(keys))])
                 key = mix(np.arange(count, dtype=np.uint64) + np.uint64(first)).view(np.int64)
                 key = np.concatenate([key, keys[rare % max(1, len(keys))]]) if len(rare) else key
-                places = pa.array(owner + first)
-                output = [batch.column(0).take(places), batch.column(1).take(places), pa.array(key)]
+                taken = pa.array(owner + first)
+                output = [batch.column(0).take(taken), batch.column(1).take(taken), pa.array(key)]
                 output.append(pa.array(np.concatenate([np.zeros(count, np.int64), times])))
                 output += [pa.array(np.concatenate([x, np.zeros(len(rare))])) for x in totals]
                 yield pa.RecordBatch.from_arrays(output, names=["row", "doc_id", "key", "times", *sums])

@@ -64,12 +64,15 @@ class Symbols:
     common: np.ndarray
     closing: int
 
-    def places(self, words: Words) -> np.ndarray:
-        """For every word and closing symbol of a block: up to two symbols before it and its own, as one number."""
+    def numbers(self, words: Words) -> np.ndarray:
+        """The symbol of every word of a block; 0 for words outside the list."""
         codes, keys = pd.factorize(words.hash.view(np.int64))
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        number = np.where(self.keys[at] == keys, at + 1, 0)[codes] if len(keys) else np.zeros(0, np.int64)
-        symbol = np.insert(number, words.bounds[1:], self.closing)
+        return np.where(self.keys[at] == keys, at + 1, 0)[codes] if len(keys) else np.zeros(0, np.int64)
+
+    def places(self, numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For every word and closing symbol of a block: up to two symbols before it and its own, as one number."""
+        symbol = np.insert(numbers, bounds[1:], self.closing)
         before = np.concatenate([[self.closing], symbol[:-1]])  # texts begin after a closing symbol
         earlier = np.concatenate([[0], before[:-1]])
         two = self.common[earlier] & self.common[before] & (before != self.closing)
@@ -101,11 +104,11 @@ class ContextTree:
             chance[kept] = (n + self.left[at] * chance[kept]) / self.weight[at]
         return chance
 
-    def gain(self, words: Words, symbols: Symbols) -> np.ndarray:
+    def gain(self, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per text, by how much contexts change its log10 probability."""
-        codes, places = pd.factorize(symbols.places(words))
+        codes, places = pd.factorize(places)
         change = np.log10(self.chance(places) / self.alone[places & SYMBOL])
-        size = np.diff(words.bounds) + 1
+        size = np.diff(bounds) + 1
         return np.bincount(np.repeat(np.arange(len(size)), size), change[codes], len(size))
 
 
@@ -142,7 +145,8 @@ def fit_contexts(
         def parts():
             for batch in batches:
                 for _, _, data, offsets in text_blocks(batch.column(0)):
-                    places = shared.value.places(find_words(data, offsets))
+                    found = find_words(data, offsets)
+                    places = shared.value.places(shared.value.numbers(found), found.bounds)
                     key, n = summed(places, np.ones(len(places)))
                     two, one = key > PAIR, key & PAIR
                     yield np.append(one[one > SYMBOL], key[two]), np.append(n[one > SYMBOL], n[two])
