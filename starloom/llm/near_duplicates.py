@@ -14,11 +14,14 @@ candidates. Candidates are never paired all with all:
 1. Each document is compared with one pivot per band, the band's first document.
    Pairs whose jointly estimated similarity is far too low are dropped, the rest
    are confirmed on the full sets.
-2. Where documents that share a band are still apart after that, those outside
-   the largest component of their neighbourhood are compared with the whole
-   neighbourhood, in blocks, on full sets.
-
-So every link between candidates is confirmed or made needless by other links.
+2. A pivot says nothing about two documents that both differ from it. Where
+   documents of a band are not yet in one neighbourhood, those outside the
+   band's largest one are compared with all others of fitting size, in blocks,
+   by their registers. Likely pairs join their neighbourhoods.
+3. Documents outside the largest component of their neighbourhood are compared
+   with the whole neighbourhood, in blocks, on full sets.
+
+So every likely link between candidates is confirmed or made needless by other links.
 With the default 32 bands of 5 registers, two documents of similarity 0.8 are no
 candidates with probability 0.000003; more similar ones still less.
 
@@ -44,6 +47,7 @@ SCALE = 1.001  # base of the registers' exponential scale
 # Pairs are confirmed on full sets unless the estimate is this far below the wanted similarity (five deviations).
 MARGIN = 0.16
 BLOCK_DOCUMENTS = 256  # documents that one task compares the stream of others with
+BLOCK_SKETCHES, STREAMED_SKETCHES = 1024, 16384  # the same for registers, and the length of a stream
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -69,8 +73,8 @@ def registers(found: np.ndarray) -> np.ndarray:
     return np.floor(1 - np.log(exponential) / np.log(SCALE)).clip(0, 2**16 - 1).astype(np.uint16)
 
 
-def similarity(first: np.ndarray, second: np.ndarray, n_first: np.ndarray, n_second: np.ndarray) -> np.ndarray:
-    """Maximum-likelihood similarity of set pairs from their registers (one row per pair) and sizes."""
+def likelihood_of(first: np.ndarray, second: np.ndarray, n_first: np.ndarray, n_second: np.ndarray):
+    """The log-likelihood of set pairs as a function of similarity, and the greatest similarity that the sizes allow."""
     above, below = (first > second).sum(axis=1), (first < second).sum(axis=1)
     equal = first.shape[1] - above - below
     u, v = n_first / (n_first + n_second), n_second / (n_first + n_second)
@@ -82,7 +86,13 @@ def similarity(first: np.ndarray, second: np.ndarray, n_first: np.ndarray, n_sec
         more, less = gain(u - v * j), gain(v - u * j)
         return above * np.log(more) + below * np.log(less) + equal * np.log(np.clip(1 - more - less, 1e-12, 1))
 
-    low, high = np.zeros(len(u)), np.minimum(u / v, v / u)
+    return likelihood, np.minimum(u / v, v / u)
+
+
+def similarity(first: np.ndarray, second: np.ndarray, n_first: np.ndarray, n_second: np.ndarray) -> np.ndarray:
+    """Maximum-likelihood similarity of set pairs from their registers (one row per pair) and sizes."""
+    likelihood, high = likelihood_of(first, second, n_first, n_second)
+    low = np.zeros(len(high))
     for _ in range(30):  # the likelihood has one maximum
         a, b = low + (high - low) / 3, high - (high - low) / 3
         left = likelihood(a) > likelihood(b)
@@ -131,6 +141,78 @@ def likely_pairs(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFra
     return near.where(estimate("r1", "r2", "n1", "n2") >= least).select("pivot", "doc_id")
 
 
+def missed_pairs(spark: SparkSession, likely: DataFrame, entries: DataFrame, sketched: DataFrame, least: float, percent: int) -> DataFrame:
+    """Further likely pairs (pivot, doc_id): with them, all likely pairs that share a band are in one neighbourhood.
+
+    ``entries`` has (band, doc_id, n_shingles) of the bands that documents share. Sizes
+    split a band into overlapping classes, as similar sets have similar sizes.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, root, index = None, [], {}, None
+        for batch in batches:
+            pairs = []
+            for own, indexed, doc_id, around, n, sketch in zip(*(c.to_pylist() for c in batch.columns)):
+                if own != block:
+                    block, held, root, index = own, [], {}, None
+                if indexed:  # these come first
+                    held.append((doc_id, around, n, sketch))
+                    continue
+                if index is None:
+                    ids, places, sizes, sketches = zip(*held)
+                    index = np.frombuffer(b"".join(sketches), np.uint16).reshape(len(ids), -1)
+                    places, sizes, held = np.array(places), np.array(sizes, float), []
+                fits = (places != around) & (100 * np.minimum(sizes, n) >= percent * np.maximum(sizes, n))
+                fits = np.flatnonzero(fits)
+                if not len(fits):
+                    continue
+                other = np.frombuffer(sketch, np.uint16)[None]
+                likelihood, most = likelihood_of(index[fits], other, sizes[fits], np.full(len(fits), float(n)))
+                # The likelihood has one maximum, so it still rises at ``least`` if the estimate is above.
+                close = (most > least) & (likelihood(least + 1e-6) >= likelihood(least))
+
+                def top(x):
+                    while root.setdefault(x, x) != x:
+                        root[x] = x = root[root[x]]
+                    return x
+
+                for k in fits[close].tolist():
+                    a, b = top(around), top(int(places[k]))
+                    if a != b:
+                        root[a] = b
+                        pairs.append((ids[k], doc_id))
+            columns = list(zip(*pairs)) or [[], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["pivot", "doc_id"])
+
+    around = components(spark, likely.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
+    around = around.select(F.col("node").alias("doc_id"), F.col("component").alias("around"))
+    smallest, greatest = (F.floor(F.log2(F.col("n_shingles") * x)) for x in (percent / 100, 100 / percent))
+    placed = entries.join(around, "doc_id", "left").withColumn("around", F.coalesce("around", "doc_id"))
+    placed = placed.select("band", F.explode(F.sequence(smallest, greatest)).alias("class"), "doc_id", "around")
+    placed = stored(spark, placed, "placed")
+    counted = placed.groupBy("band", "class", "around").agg(F.count("*").alias("n"))
+    largest = counted.groupBy("band", "class").agg(F.max(F.struct("n", "around")).alias("top"), F.sum("n").alias("all"))
+    open_ = largest.where("top.n < all").select(
+        "band", "class", F.col("top.around").alias("main"),
+        F.ceil(F.expr("all - top.n") / BLOCK_SKETCHES).alias("parts"), F.ceil(F.col("all") / STREAMED_SKETCHES).alias("slices"),
+    )
+    members = placed.join(open_.hint("merge"), ["band", "class"])
+    number = F.xxhash64("doc_id")
+    block = F.xxhash64("band", "class", "part", "slice")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+    indexed = members.where("around <> main").withColumn("part", F.pmod(number, F.col("parts"))).withColumn("slice", every("slices"))
+    streamed = members.withColumn("slice", F.pmod(number, F.col("slices"))).withColumn("part", every("parts"))
+    both = indexed.select(block.alias("block"), F.lit(True).alias("indexed"), "doc_id", "around").unionByName(
+        streamed.select(block.alias("block"), F.lit(False).alias("indexed"), "doc_id", "around")
+    )
+    both = both.join(sketched.select("doc_id", "n_shingles", "registers"), "doc_id")
+    both = both.select("block", "indexed", "doc_id", "around", "n_shingles", "registers").repartition("block")
+    return both.sortWithinPartitions("block", F.desc("indexed")).mapInArrow(compare, "pivot bigint, doc_id bigint").distinct()
+
+
 def confirmed_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links within blocks, confirmed on full sets.
 
@@ -195,11 +277,15 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
     own = stored(spark, own.dropDuplicates(["doc_id", *prints]).select("doc_id", "n_shingles", "registers", "bands"), "classes")
 
     # Bands that several classes share, with the first class of each as its pivot.
-    entries = own.select("doc_id", F.explode("bands").alias("band"))
+    entries = own.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("_last")).where("pivot < _last")
     shared = shared.drop("_last").hint("merge")
-    together = stored(spark, entries.join(shared, "band").where("doc_id <> pivot").select("pivot", "doc_id").distinct(), "together")
-    likely = stored(spark, likely_pairs(together, own, percent / 100 - MARGIN).distinct(), "likely")
+    entries = stored(spark, entries.join(shared, "band"), "entries")
+    together = stored(spark, entries.where("doc_id <> pivot").select("pivot", "doc_id").distinct(), "together")
+    least = percent / 100 - MARGIN
+    likely = stored(spark, likely_pairs(together, own, least).distinct(), "likely")
+    missed = missed_pairs(spark, likely, entries.drop("pivot"), own, least, percent)
+    likely = stored(spark, likely.unionByName(missed).distinct(), "likely")
 
     # Only candidates need their texts again, and both comparisons read the same ones.
     candidates = likely.select("doc_id").union(likely.select("pivot")).distinct().hint("merge")
