@@ -304,9 +304,9 @@ def preview_table(spark: SparkSession, folder: str, table: str = "accounts_histo
 
 
 def _category_features(df: DataFrame) -> DataFrame:
-    """Word tokens of title and description, plus the content type and a duration band as features."""
+    """Word tokens of title and description, plus the content type and a logarithmic duration band as features."""
     band = F.when(F.col("duration").isNull(), F.lit("duration:none")).otherwise(
-        F.concat(F.lit("duration:"), (F.least(F.col("duration"), F.lit(240)) / 15).cast("int").cast("string"))
+        F.concat(F.lit("duration:"), F.floor(4 * F.log2(F.greatest(F.col("duration"), F.lit(0)) + 1)).cast("string"))
     )
     kind = F.concat(F.lit("type:"), F.lower(F.trim(F.coalesce("content_type", F.lit("")))))
     return df.select("*", F.concat(tokens("title", "description"), F.array(kind, band)).alias("features"))

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from starloom.operators.classify import fit, predict, tokens
+from starloom.plans import reports
 
 # Made-up vocabularies: each class draws most words from its own list.
 WORDS = {
@@ -41,3 +42,10 @@ def test_held_out_accuracy(spark):
 def test_tokens_ignore_case_and_punctuation(spark):
     df = spark.createDataFrame([("¿Qué PASA?", None)], "a string, b string")
     assert df.select(tokens("a", "b").alias("t")).first().t == ["qué", "pasa"]
+
+
+def test_long_durations_have_bands_of_their_own(spark):
+    rows = [(d, "title", "", "video") for d in (None, 0, 60, 300, 1000, 5000)]
+    table = spark.createDataFrame(rows, "duration int, title string, description string, content_type string")
+    features = [r.features[-1] for r in reports._category_features(table).collect()]
+    assert features[0] == "duration:none" and len(set(features)) == len(rows)
