@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm import (
     decontamination,
+    filter_audit,
+    inner_products,
     language,
     near_duplicates,
     neighbours,
@@ -18,6 +20,7 @@ from starloom.llm import (
     suffix_tree,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from starloom.session import new_run_dir
 from starloom.sources.feeds import read_table
@@ -126,3 +129,18 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 20 nearest vectors for every vector whose id is divisible by 20."""
     return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Count what five quality filters remove from all documents, per language and order of the filters."""
+    return filter_audit.filter_interactions(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code every vector with eight codebooks of 16 entries."""
+    return vector_codes.vector_codes(spark, read_table(spark, folder, "embeddings"))
+
+
+def highest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 highest inner products for every vector whose id is divisible by 20, compared with all others."""
+    return inner_products.highest_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
