@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, FloatType, TimestampNTZType, TimestampType
 
 # Sentinel dates of versioned dimensions: initial versions start on WORLD_START
 # and open versions end on OPEN_END.
@@ -49,6 +48,14 @@ def surrogate_key(cols: list[Column | str], sep: str = "", null_token: str | Non
     return F.md5(joined)
 
 
+def surrogate_key_sql(cols: list[str], null_token: str | None = None) -> str:
+    """The same key as a SQL expression over named columns."""
+    parts = [f"CAST({c} AS STRING)" for c in cols]
+    if null_token is not None:
+        parts = [f"coalesce({p}, '{null_token}')" for p in parts]
+    return f"md5(concat({', '.join(parts)}))"
+
+
 def _concat(parts: list[Column], sep: str) -> Column:
     if not sep:
         return F.concat(*parts)
@@ -69,11 +76,3 @@ def date_key(col: Column | str) -> Column:
 def differs(a: Column, b: Column) -> Column:
     """Null-safe difference: NULL equals NULL and differs from any value."""
     return ~a.eqNullSafe(b)
-
-
-def is_fractional_type(dtype) -> bool:
-    return isinstance(dtype, (DoubleType, FloatType))
-
-
-def is_time_type(dtype) -> bool:
-    return isinstance(dtype, (DateType, TimestampType, TimestampNTZType))

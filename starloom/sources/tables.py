@@ -6,7 +6,9 @@ dataset per epoch, names the folders that make up every table; readers take
 the latest committed epoch. A new epoch is written only after the staged
 tables pass their audits, so all tables of a run become visible together or
 not at all, and a failed or interrupted run leaves the previous epoch in
-place. Appending to a fact adds a folder to its list instead of rewriting it.
+place. Appending to a fact adds a folder to its list instead of rewriting it. A
+dimension can be cut into parts by a hash of its natural key, each a folder of
+its own, so that a batch rewrites only the parts that it touches.
 """
 
 from __future__ import annotations
@@ -16,13 +18,16 @@ import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starloom.session import new_run_dir
 
-MANIFEST_DDL = "kind string, name string, paths array<string>, counts map<string,bigint>"
+MANIFEST_TYPES = pa.schema(
+    [("kind", pa.string()), ("name", pa.string()), ("paths", pa.list_(pa.string())), ("counts", pa.map_(pa.string(), pa.int64()))]
+)
 
 
 def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
@@ -41,7 +46,10 @@ def comments_of(df: DataFrame) -> dict[str, str]:
 
 @dataclass
 class Epoch:
-    """The published state of a store: table folders, row counts, applied batches and table schemas."""
+    """The published state of a store: table folders, row counts, applied batches and table schemas.
+
+    ``costs`` says what the stages of the last applied batch took; it is not stored.
+    """
 
     number: int
     tables: dict[str, list[str]] = field(default_factory=dict)
@@ -49,6 +57,7 @@ class Epoch:
     batches: dict[str, dict[str, int]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
+    costs: dict = field(default_factory=dict)
 
     def copy(self) -> "Epoch":
         return Epoch(self.number, {k: list(v) for k, v in self.tables.items()}, dict(self.rows),
@@ -59,11 +68,14 @@ class ModelStore:
     """Versioned Parquet tables under ``root`` with manifest-based publishing.
 
     A store takes one writer at a time; any number of readers may use it.
+    ``parts`` is the number of parts of a newly built versioned dimension: so
+    many that one part fits a task, and at most a few thousand.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parts: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parts = parts
 
     # -- reading
 
@@ -99,13 +111,35 @@ class ModelStore:
         """
         epoch = epoch or self.latest()
         schema = schema or epoch.schemas.get(table)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        parts = [reader.parquet(p) for p in epoch.tables[table]]
-        rows = reduce(lambda a, b: a.unionByName(b), parts)
+        rows = self.read_paths(epoch.tables[table], schema)
         # Spark drops the descriptions of partition columns on reading.
         comments = {f.name: f.metadata["comment"] for f in schema.fields if "comment" in f.metadata} if schema else {}
         return with_comments(rows, comments) if comments else rows
 
+    def read_paths(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of some folders of a table."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        # Folders split by day are opened one by one, as each has partitions of its own.
+        if schema is None or schema.names[-1] == "date_key":
+            return reduce(lambda a, b: a.unionByName(b), [reader.parquet(p) for p in paths])
+        return reader.parquet(*paths)
+
+    # -- dimensions in parts: the folder ``part_of_16=3`` holds the keys whose hash leaves 3 when divided by 16
+
+    @staticmethod
+    def part_of(key: str, parts: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+    @staticmethod
+    def parts_of(paths: list[str]) -> int:
+        """The number of parts of a dimension with these folders."""
+        folder = paths[0].rsplit("/", 1)[1]
+        return int(folder.split("=")[0].removeprefix("part_of_")) if folder.startswith("part_of_") else 1
+
+    @staticmethod
+    def part_number(path: str) -> int:
+        return int(path.rsplit("=", 1)[1])
+
     # -- writing
 
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None, append: bool = False) -> str:
@@ -133,6 +167,33 @@ class ModelStore:
         writer.parquet(path)
         return path
 
+    def stage_measured(
+        self, table: str, df: DataFrame, measures: dict[str, str], partition_by: list[str] | None = None, drop: list[str] = ()
+    ) -> tuple[str, dict[str, int]]:
+        """Write rows and compute ``measures`` (SQL aggregates by name) over them on the way.
+
+        Columns in ``drop`` serve the measures only and are not stored.
+        """
+        path, seen = f"{self.root}/{table}/{uuid.uuid4().hex}", Observation()
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
+        df = df.observe(seen, *[F.expr(sql).alias(name) for name, sql in measures.items()]).drop(*drop)
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        return path, {name: int(seen.get.get(name) or 0) for name in measures}
+
+    def stage_parts(
+        self, table: str, df: DataFrame, key: str, parts: int, measures: dict[str, str], drop: list[str] = ()
+    ) -> tuple[list[str], dict[str, int]]:
+        """Write a dimension, or some parts of it, with one folder for each part."""
+        if parts == 1:
+            path, seen = self.stage_measured(table, df, measures, drop=drop)
+            return [path], seen
+        folder = f"part_of_{parts}"
+        path, seen = self.stage_measured(table, df.withColumn(folder, self.part_of(key, parts)), measures, [folder], drop)
+        written = self.spark.read.parquet(path).select(folder).distinct().collect()  # at most one row per part
+        return [f"{path}/{folder}={k}" for (k,) in sorted(written)], seen
+
     def publish(self, epoch: Epoch) -> Epoch:
         """Commit ``epoch`` as the manifest after the one it was read from.
 
@@ -140,11 +201,12 @@ class ModelStore:
         runs that publish at the same moment are not kept apart.
         """
         number = epoch.number + 1
-        rows = [("table", name, paths, {"rows": epoch.rows.get(name, 0)}) for name, paths in epoch.tables.items()]
-        rows += [("batch", name, [], counts) for name, counts in epoch.batches.items()]
-        rows += [("mark", name, [], {"mark": mark}) for name, mark in epoch.marks.items()]
-        rows += [("schema", name, [schema.json()], {}) for name, schema in epoch.schemas.items()]
-        manifest = self.spark.createDataFrame(rows, MANIFEST_DDL)
+        rows = [("table", name, paths, [("rows", epoch.rows.get(name, 0))]) for name, paths in epoch.tables.items()]
+        rows += [("batch", name, [], list(counts.items())) for name, counts in epoch.batches.items()]
+        rows += [("mark", name, [], [("mark", mark)]) for name, mark in epoch.marks.items()]
+        rows += [("schema", name, [schema.json()], []) for name, schema in epoch.schemas.items()]
+        columns = dict(zip(MANIFEST_TYPES.names, zip(*rows)))
+        manifest = self.spark.createDataFrame(pa.table({n: list(c) for n, c in columns.items()}, schema=MANIFEST_TYPES))
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_manifests/epoch={number}")
         epoch.number = number
         return epoch
