@@ -44,20 +44,19 @@ def letters() -> np.ndarray:
 
 def gram_buckets(texts: list[str | None], longest: int, buckets: int) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
     """For runs of texts: the first one's number, their n-gram buckets by length, and each text's bounds in them."""
-    first = 0
+    first, gap = 0, " " * longest  # so many blanks between texts that no n-gram spans two of them
     while first < len(texts):
         run, held = [], 0
         while first + len(run) < len(texts) and held < BLOCK_CHARS:
             run.append((texts[first + len(run)] or "").lower())
-            held += len(run[-1]) + 1
-        codes = np.frombuffer((" ".join(run) + " ").encode("utf-32-le", "surrogatepass"), np.uint32)
+            held += len(run[-1]) + len(gap)
+        codes = np.frombuffer((gap + "".join(t + gap for t in run)).encode("utf-32-le", "surrogatepass"), np.uint32)
         codes = np.where(letters()[codes], codes, 0).astype(np.uint32)
-        bounds = np.concatenate([[0], np.cumsum([len(t) + 1 for t in run])])
+        bounds = len(gap) + np.cumsum([0, *(len(t) + len(gap) for t in run)])
         shift = np.uint32(32 - (buckets.bit_length() - 1))
         # Blanks in a row say nothing; a text without letters keeps no n-gram.
         use = codes > 0
         use[1:] |= codes[:-1] > 0
-        use[bounds[:-1]] &= codes[bounds[:-1]] > 0
         own = (codes + np.uint32(1)) * np.uint32(0x9E3779B1)
         gram, grams = own, []
         for _ in range(longest):  # the n-gram that ends at each character
@@ -65,7 +64,7 @@ def gram_buckets(texts: list[str | None], longest: int, buckets: int) -> Iterato
             longer = own.copy()
             longer[1:] += gram[:-1] * np.uint32(0x85EBCA6B)
             gram = longer
-        yield first, grams, np.concatenate([[0], np.cumsum(use)])[bounds]
+        yield first, grams, np.append(0, np.cumsum(use))[bounds]
         first += len(run)
 
 
