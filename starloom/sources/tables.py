@@ -25,6 +25,9 @@ from pyspark.sql.types import StructField, StructType
 
 from starloom.session import new_run_dir
 
+# A partition value with more rows than this is written by several tasks.
+ROWS_PER_FILE = 5_000_000
+
 MANIFEST_TYPES = pa.schema(
     [("kind", pa.string()), ("name", pa.string()), ("paths", pa.list_(pa.string())), ("counts", pa.map_(pa.string(), pa.int64()))]
 )
@@ -145,26 +148,22 @@ class ModelStore:
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None, append: bool = False) -> str:
         """Write one immutable table version, or a part to append, and return its folder.
 
-        A partitioned table is first range-partitioned on the partition
-        columns followed by the remaining columns: each task then holds a
-        contiguous run of partition values, so a write produces about one
-        file per value plus one per task, and a value holding a large share
-        of the rows is split across several tasks instead of landing in one.
-        A part to append holds few values, so its tasks follow from its size.
+        The rows of a partition value go to one task, which writes one file for
+        it. Values with very many rows are counted out to several tasks. The
+        number of tasks is fixed, so that the folders of a small table are not
+        all written by one. A part to append holds few values, so its tasks
+        follow from its size.
         """
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
         if partition_by and append:
-            writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+            df = df.hint("rebalance", *partition_by)
         elif partition_by:
-            rest = [c for c in df.columns if c not in partition_by]
-            # An explicit count keeps adaptive execution from folding the
-            # ranges into a few tasks that would write every folder in turn.
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartitionByRange(tasks, *partition_by, *rest)
-            writer = df.write.mode("errorifexists").partitionBy(*partition_by)
-        else:
-            writer = df.write.mode("errorifexists")
-        writer.parquet(path)
+            large = df.groupBy(*partition_by).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files")).where("_files > 1")
+            file = F.when(F.col("_files") > 1, F.pmod(F.xxhash64(*df.columns), F.col("_files")))
+            df = df.join(large, partition_by, "left").repartition(tasks, *partition_by, file).select(df.columns)
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
         return path
 
     def stage_measured(
@@ -177,8 +176,9 @@ class ModelStore:
         path, seen = f"{self.root}/{table}/{uuid.uuid4().hex}", Observation()
         if partition_by:
             df = df.hint("rebalance", *partition_by)
-        df = df.observe(seen, *[F.expr(sql).alias(name) for name, sql in measures.items()]).drop(*drop)
-        writer = df.write.mode("errorifexists")
+        if measures:
+            df = df.observe(seen, *[F.expr(sql).alias(name) for name, sql in measures.items()])
+        writer = df.drop(*drop).write.mode("errorifexists")
         (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
         return path, {name: int(seen.get.get(name) or 0) for name in measures}
 
@@ -215,12 +215,18 @@ class ModelStore:
 def store_built(
     spark: SparkSession, name: str, table: DataFrame, quarantine: DataFrame | None = None, by: list[str] | None = None
 ) -> DataFrame:
-    """Store a built table, and next to it the rows rejected on the way, in a new folder; return what was stored."""
+    """Store a built table, and next to it the rows rejected on the way, in a new folder; return what was stored.
+
+    A table to be partitioned is first kept whole: it is read more than once on the way, and readers of all its rows
+    need not open a folder for each partition.
+    """
     store = ModelStore(spark, new_run_dir(spark, name))
+    if by:
+        table = store.read_paths([store.stage(f"{name}_unpartitioned", table)])
     path = store.stage(name, table, by)
     if quarantine is not None:
         store.stage(f"{name}_quarantine", quarantine)
-    return spark.read.schema(table.schema).parquet(path).select(table.columns)
+    return table if by else store.read_paths([path], table.schema)
 
 
 def schema_with_comments(schema: StructType, comments: dict[str, str]) -> StructType:
