@@ -121,12 +121,12 @@ def contamination(spark: SparkSession, documents: DataFrame, items: DataFrame, s
     """The documents with ``n_hit`` and ``items`` (ids as sorted strings); columns of these names are replaced."""
     windows = stored(spark, rarest_words(documents, item_windows(items, size)), "windows")
     posted = stored(spark, postings(documents, windows.select("anchor").distinct(), size), "postings")
-    found = hits(posted, windows).withColumnRenamed("doc_id", "_doc_id")
+    found = hits(posted, windows).withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_found_hash"})
     keyed = documents.drop("n_hit", "items").withColumn("_text_hash", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text_hash") == F.col("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text_hash") == F.col("_found_hash"))
     none = F.array().cast("array<string>")
     return (
         keyed.join(found, same, "left")
         .withColumns({"n_hit": F.coalesce("n_hit", F.lit(0).cast("bigint")), "items": F.coalesce("items", none)})
-        .drop("_doc_id", "_text_hash", "text_hash")
+        .drop("_doc_id", "_text_hash", "_found_hash")
     )
