@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before it kept, stored as Parquet,
 so a stopped run loses one stage at most and no stage repeats another's work.
+
+Null and empty texts have no language and go first. Repeated rows are near
+copies of each other, so one stays. Extra columns pass through all stages but
+packing. Without documents, every stage returns an empty table; without labels
+or benchmark items, the stages that use them keep everything.
 """
 
 from __future__ import annotations
@@ -14,6 +19,9 @@ from starloom.llm.shared import stored
 from starloom.sources.feeds import read_table
 
 
+PASSAGE_WORDS = 10
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language (without a letter); fill in missing languages."""
     model = language.train(docs)
@@ -35,8 +43,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.contamination(spark, docs, read_table(spark, folder, "benchmark"))
+    """Drop documents that share ten words in a row with the benchmark; shorter items prove nothing."""
+    items = read_table(spark, folder, "benchmark")
+    long_enough = F.size(decontamination.words_of(F.col("text"))) >= PASSAGE_WORDS
+    found = decontamination.contamination(spark, docs, items.where(long_enough), size=PASSAGE_WORDS)
     return found.where("n_hit = 0").select(docs.columns)
 
 
