@@ -120,7 +120,9 @@ class ModelStore:
         return with_comments(rows, comments) if comments else rows
 
     def read_paths(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
-        """The rows of some folders of a table."""
+        """The rows of some folders of a table; without folders it is empty."""
+        if not paths:
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         # Folders split by day are opened one by one, as each has partitions of its own.
         if schema is None or schema.names[-1] == "date_key":
