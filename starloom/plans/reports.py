@@ -14,6 +14,7 @@ from starloom.operators.calendar import date_dimension
 from starloom.operators.classify import fit, predict, tokens
 from starloom.plans.dimensions import build_dim_account_from, build_dim_content_from, build_dim_subscription_from
 from starloom.plans.facts import Dimensions, build_fact_content_creation_from, build_fact_subscription_snapshot_from
+from starloom.plans.history import first_publications, plan_starts, plans_on_days
 from starloom.sources.feeds import read_table
 
 
@@ -45,16 +46,6 @@ def active_plan_accounts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def plan_starts(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct complete plan starts from the historical and daily plan-start extracts."""
-    cols = ["account_id", "subscription_id", "start_date"]
-    hist = read_table(spark, folder, "accounts_subscription_historical").select(*cols)
-    daily = read_table(spark, folder, "accounts_subscription_daily").select(*cols)
-    rows = hist.unionByName(daily)
-    return rows.where(F.col("account_id").isNotNull() & F.col("subscription_id").isNotNull()
-                      & F.col("start_date").isNotNull()).distinct()
-
-
 def plan_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Moves between plans over each account's sequence of plan starts."""
     moves = first_of_sequence_changes(
@@ -120,30 +111,11 @@ def write_by_day(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 def quota_overruns(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that created more contents in a month than their plan's quota allows."""
-    cols = ["content_id", "account_id", "created_at"]
-    rows = read_table(spark, folder, "contents_historical").select(*cols).unionByName(
-        read_table(spark, folder, "contents_daily").select(*cols)
-    )
-    first_created = rows.groupBy("content_id").agg(F.min("created_at").alias("created_at"))
-    owner = (
-        rows.join(first_created, ["content_id", "created_at"], "inner")
-        .groupBy("content_id", "created_at").agg(F.min("account_id").alias("account_id"))
-        .where(F.col("account_id").isNotNull())
-    )
-    monthly = owner.groupBy(
-        "account_id", F.date_format("created_at", "yyyyMM").cast("int").alias("year_month")
-    ).agg(F.count(F.lit(1)).alias("contents"))
-    month_end = F.last_day(F.to_date(F.concat(F.col("year_month").cast("string"), F.lit("01")), "yyyyMMdd"))
-    candidates = monthly.withColumn("_month_end", month_end)
-    starts = plan_starts(spark, folder).select("account_id", "subscription_id", "start_date")
-    # The plan in force in a month: the latest start on or before the month's last day.
-    in_force = (
-        candidates.join(starts, "account_id", "inner")
-        .where(F.col("start_date") <= F.col("_month_end"))
-        .groupBy("account_id", "year_month", "contents")
-        .agg(F.max(F.struct("start_date", "subscription_id")).alias("s"))
-        .select("account_id", "year_month", "contents", F.col("s.subscription_id").alias("subscription_id"))
-    )
+    created = first_publications(spark, folder).where("account_id IS NOT NULL")
+    month = F.date_format("created_at", "yyyyMM").cast("int").alias("year_month")
+    monthly = created.groupBy("account_id", month, F.last_day("created_at").alias("day")).agg(F.count("*").alias("contents"))
+    # The plan in force in a month is that of the month's last day.
+    in_force = monthly.join(plans_on_days(monthly, plan_starts(spark, folder)), ["account_id", "day"])
     quotas = build_dim_subscription_from(spark, folder).table.where(F.col("subscription_id") >= 0).select(
         "subscription_id", "max_contents_per_month"
     )
