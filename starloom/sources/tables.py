@@ -192,8 +192,9 @@ class ModelStore:
             path, seen = self.stage_measured(table, df, measures, drop=drop)
             return [path], seen
         folder = f"part_of_{parts}"
-        path, seen = self.stage_measured(table, df.withColumn(folder, self.part_of(key, parts)), measures, [folder], drop)
-        written = self.spark.read.parquet(path).select(folder).distinct().collect()  # at most one row per part
+        df = df.withColumn(folder, self.part_of(key, parts))
+        path, seen = self.stage_measured(table, df, measures, [folder], drop)
+        written = self.spark.read.schema(df.schema).parquet(path).select(folder).distinct().collect()  # at most one row per part
         return [f"{path}/{folder}={k}" for (k,) in sorted(written)], seen
 
     def publish(self, epoch: Epoch) -> Epoch:
