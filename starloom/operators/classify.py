@@ -1,77 +1,42 @@
-"""A multinomial Naive Bayes text classifier written as DataFrame joins and aggregates.
-
-Training counts tokens per class with partial aggregation; prediction
-explodes a row's tokens and joins them to the per-token class statistics.
-A row is scored only against classes that share at least one of its
-features, so no row is paired with every class.
-"""
+"""Text classification with Spark ML's multinomial Naive Bayes over hashed words."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"[^\p{L}\p{N}]+"
+BUCKETS = 1 << 16  # of words; the model holds one weight for each class and bucket
 
 
-def tokens(*texts: Column) -> Column:
+def tokens(*texts: Column | str) -> Column:
     """Lower-cased word tokens of the given text columns; NULL texts add nothing."""
     joined = F.concat_ws(" ", *texts)
     return F.filter(F.split(F.lower(joined), TOKEN_PATTERN), lambda t: F.length(t) > 0)
 
 
-@dataclass(frozen=True)
-class NaiveBayes:
-    """Fitted statistics: class priors, per-class feature weights and the weight of unseen features."""
-
-    classes: DataFrame
-    weights: DataFrame
-
-
-def fit(rows: DataFrame, id_col: str, features: str, label: str, smoothing: float = 1.0) -> NaiveBayes:
-    """Fit on ``rows`` holding an array of feature strings and a label."""
-    labelled = rows.where(F.col(label).isNotNull())
-    feats = labelled.select(id_col, label, F.explode(features).alias("feature"))
-    counts = feats.groupBy(label, "feature").agg(F.count(F.lit(1)).alias("n"))
-    # Vocabulary size and document count are scalars, planned as subqueries.
-    vocabulary = counts.select("feature").distinct().agg(F.count(F.lit(1))).scalar()
-    all_docs = labelled.agg(F.count(F.lit(1))).scalar()
-    docs = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("docs"))
-    totals = counts.groupBy(label).agg(F.sum("n").alias("total"))
-    classes = docs.join(totals, label).select(
-        label,
-        (F.log(F.col("docs")) - F.log(all_docs)).alias("prior"),
-        (-F.log(F.col("total") + F.lit(smoothing) * vocabulary)).alias("unseen"),
-        (F.col("total") + F.lit(smoothing) * vocabulary).alias("denominator"),
-    )
-    weights = counts.join(classes.select(label, "denominator"), label).select(
-        "feature", label, F.log((F.col("n") + F.lit(smoothing)) / F.col("denominator")).alias("weight")
-    )
-    return NaiveBayes(classes.drop("denominator"), weights)
-
-
-def predict(model: NaiveBayes, rows: DataFrame, id_col: str, features: str, label: str) -> DataFrame:
-    """Most likely class per row, with the margin over the runner-up (log scale)."""
-    feats = rows.select(id_col, F.explode(features).alias("feature"))
-    per_row = feats.groupBy(id_col, "feature").agg(F.count(F.lit(1)).alias("n"))
-    sizes = per_row.groupBy(id_col).agg(F.sum("n").alias("size"))
-    seen = (
-        per_row.join(model.weights, "feature")
-        .groupBy(id_col, label)
-        .agg(F.sum(F.col("n") * F.col("weight")).alias("seen_weight"), F.sum("n").alias("seen_n"))
-    )
-    scored = seen.join(sizes, id_col).join(model.classes, label).select(
-        id_col,
-        label,
-        (F.col("prior") + F.col("seen_weight") + (F.col("size") - F.col("seen_n")) * F.col("unseen")).alias("score"),
-    )
-    # Probabilities of the candidate classes, shifted by the best score so exp() stays finite.
-    top = F.max("score").over(Window.partitionBy(id_col))
-    shifted = scored.withColumn("_rel", F.exp(F.col("score") - top))
-    best = shifted.groupBy(id_col).agg(
-        F.max_by(F.col(label), F.col("score")).alias(label),
-        F.sum("_rel").alias("_mass"),
-    )
-    return best.select(id_col, label, (F.lit(1.0) / F.col("_mass")).alias("confidence"))
+def fit(rows: DataFrame, features: str, label: str) -> PipelineModel | None:
+    """Fit on the rows with a label, from their array of feature strings; None without such rows."""
+    labelled = rows.where(F.col(label).isNotNull()).select(features, label)
+    if labelled.isEmpty():
+        return None
+    return Pipeline(stages=[
+        HashingTF(inputCol=features, outputCol="_counts", numFeatures=BUCKETS),
+        StringIndexer(inputCol=label, outputCol="_class", stringOrderType="alphabetAsc"),
+        NaiveBayes(featuresCol="_counts", labelCol="_class", predictionCol="_guess", probabilityCol="_chances"),
+    ]).fit(labelled)
+
+
+def predict(model: PipelineModel | None, rows: DataFrame, label: str) -> DataFrame:
+    """The rows with their likeliest ``label`` and its probability as ``confidence``; both NULL if nothing was learned."""
+    rows = rows.drop(label, "confidence")
+    if model is None:
+        return rows.withColumns({label: F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+    names = F.array(*map(F.lit, model.stages[1].labels))
+    guessed = model.transform(rows).withColumns({
+        label: F.get(names, F.col("_guess").cast("int")), "confidence": F.array_max(vector_to_array("_chances"))})
+    return guessed.select(*rows.columns, label, "confidence")

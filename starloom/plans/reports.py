@@ -12,10 +12,12 @@ from starloom.functions.keys import UNKNOWN_KEY, date_key
 from starloom.operators.analysis import dense_top_ranks, first_of_sequence_changes, preview
 from starloom.operators.calendar import date_dimension
 from starloom.operators.classify import fit, predict, tokens
-from starloom.plans.dimensions import build_dim_account_from, build_dim_content_from, build_dim_subscription_from
+from starloom.plans.dimensions import build_dim_account_from, build_dim_content, build_dim_content_from, build_dim_subscription_from
 from starloom.plans.facts import Dimensions, build_fact_content_creation_from, build_fact_subscription_snapshot_from
 from starloom.plans.history import first_publications, plan_starts, plans_on_days
+from starloom.session import new_run_dir
 from starloom.sources.feeds import read_table
+from starloom.sources.tables import ModelStore, store_built
 
 
 def _year_month(date_key_col: str = "date_key"):
@@ -101,9 +103,6 @@ def daily_plan_snapshot_filled(
 
 def write_by_day(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Store a table partitioned by ``date_key`` in a new shared folder and read it back."""
-    from starloom.session import new_run_dir
-    from starloom.sources.tables import ModelStore
-
     store = ModelStore(spark, new_run_dir(spark, purpose))
     path = store.stage("snapshot", df, ["date_key"])
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -276,7 +275,7 @@ def preview_table(spark: SparkSession, folder: str, table: str = "accounts_histo
 
 
 def _category_features(df: DataFrame) -> DataFrame:
-    """Word tokens of title and description, plus the content type and a logarithmic duration band as features."""
+    """Words of title and description, plus the content type and a logarithmic duration band as features."""
     band = F.when(F.col("duration").isNull(), F.lit("duration:none")).otherwise(
         F.concat(F.lit("duration:"), F.floor(4 * F.log2(F.greatest(F.col("duration"), F.lit(0)) + 1)).cast("string"))
     )
@@ -284,18 +283,22 @@ def _category_features(df: DataFrame) -> DataFrame:
     return df.select("*", F.concat(tokens("title", "description"), F.array(kind, band)).alias("features"))
 
 
+def described_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Current content versions with the features of their published texts, or else of their own; stored once."""
+    current = build_dim_content(spark, folder).where(F.col("is_current") & F.col("content_id").isNotNull())
+    published = read_table(spark, folder, "content_texts").groupBy("content_id").agg(
+        F.max(F.struct("title", "description")).alias("published"))
+    texts = {c: F.when(F.col("published").isNull(), F.col(c)).otherwise(F.col(f"published.{c}")) for c in ("title", "description")}
+    featured = _category_features(current.join(published, "content_id", "left").withColumns(texts))
+    return store_built(spark, "described_contents", featured.select("content_key", "content_id", "content_type", "category", "features"))
+
+
 def impute_content_category(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the category of current contents that lack one, learned from those that have one.
 
-    A multinomial Naive Bayes model is fitted on the current versions with a
-    category, from their title and description words, type and duration band,
-    and applied to the current versions without one.
+    Features are the words of the published texts, the content type and the
+    duration.
     """
-    current = build_dim_content_from(spark, folder).table.where(F.col("is_current") & F.col("content_id").isNotNull())
-    featured = _category_features(current)
-    model = fit(featured, "content_key", "features", "category")
-    missing = featured.where(F.col("category").isNull())
-    predicted = predict(model, missing, "content_key", "features", "category")
-    return missing.select("content_key", "content_id", "content_type").join(predicted, "content_key", "left").select(
-        "content_key", "content_id", "content_type", F.col("category").alias("imputed_category"), "confidence"
-    )
+    contents = described_contents(spark, folder)
+    guessed = predict(fit(contents, "features", "category"), contents.where("category IS NULL"), "category")
+    return guessed.select("content_key", "content_id", "content_type", F.col("category").alias("imputed_category"), "confidence")

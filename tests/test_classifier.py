@@ -31,12 +31,19 @@ def test_held_out_accuracy(spark):
     ddl = "id long, title string, description string, label string"
     train = spark.createDataFrame(rows(300, 1), ddl).select("*", tokens("title", "description").alias("f"))
     test = spark.createDataFrame(rows(100, 2), ddl).select("*", tokens("title", "description").alias("f"))
-    model = fit(train, "id", "f", "label")
-    scored = predict(model, test.drop("label"), "id", "f", "label").withColumnRenamed("label", "guess")
-    joined = test.select("id", "label").join(scored, "id")
+    joined = test.select("id", "label").join(predict(fit(train, "f", "label"), test, "guess").select("id", "guess", "confidence"), "id")
     accuracy = joined.select(F.avg((F.col("label") == F.col("guess")).cast("double"))).first()[0]
-    assert accuracy > 0.9
-    assert joined.count() == 100
+    assert accuracy > 0.9 and joined.count() == 100
+    assert joined.where("confidence <= 0 or confidence > 1").isEmpty()
+    assert predict(fit(train.limit(0), "f", "label"), test, "guess").where("guess is not null").isEmpty()
+
+
+def test_held_out_categories_beat_the_majority(spark, small):
+    known = reports.described_contents(spark, small).where("category is not null").withColumn("held", F.crc32(F.col("content_key")) % 4 == 0)
+    guessed = predict(fit(known.where("not held"), "features", "category"), known.where("held").withColumn("truth", F.col("category")), "category")
+    right, n = guessed.agg(F.count_if(F.col("truth") == F.col("category")), F.count("*")).first()
+    majority = max(r["count"] for r in guessed.groupBy("truth").count().collect())
+    assert right > 0.4 * n and right > 3 * majority, (right, n, majority)
 
 
 def test_tokens_ignore_case_and_punctuation(spark):
