@@ -10,14 +10,13 @@ distributions are smoothed with the shorter context's, so every text has a
 probability, and a byte is predicted by the longest context that was kept.
 
 All training words are counted across the corpus. The tree is fitted to that
-vocabulary, not to the texts, and each distinct word is scored once. The symbols
-of a text are the training words, one symbol for any other word, and the closing
-symbol. A training word's frequency is smoothed with the probability that the
-tree gives its letters; what the tree leaves over belongs to words never seen.
-A text's score is the sum over its symbols, each after its longest kept context
-of words. Frequent words are
-looked up in a broadcast list whose length is bounded by the share of the
-corpus that a word in it must have; all others are joined by shuffling.
+vocabulary, not to the texts, and each distinct word is scored once. A training
+word's frequency is smoothed with the probability that the tree gives its
+letters; what the tree leaves over belongs to words never seen. A text's score is
+the sum over its words and the closing symbol, each after its longest kept context
+of words. Frequent words and n-grams are looked up in a broadcast list whose length
+is bounded by the share of the corpus that they must have; all others are joined by
+shuffling, so the tree may grow with the corpus.
 
 Null and empty texts consist of the closing symbol alone. Each row gets a
 result of its own, repeated ids too.
@@ -35,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.shared import bounded_batches, stored
-from starloom.llm.word_contexts import HELD_ROWS, Symbols, combined, fit_contexts, summed
+from starloom.llm.word_contexts import HELD_ROWS, KeyFilter, NGrams, combined, fit_contexts, summed, with_context
 from starloom.llm.words import find_words, mix, span_hashes, text_blocks
 
 END = b"\xff"  # no UTF-8 text holds this byte
@@ -196,15 +195,16 @@ def score_words(spark: SparkSession, vocabulary: DataFrame, tree: SuffixTree) ->
 
 
 def score_documents(
-    spark: SparkSession, documents: DataFrame, frequent_share: float = 5e-6, common_share: float = 1e-3
+    spark: SparkSession, documents: DataFrame, frequent_share: float = 5e-6, least: int = 4, divergence: float = 2.0
 ) -> DataFrame:
     """Score documents (doc_id, text, learn) with a tree learned from those marked ``learn``.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (by single-word counts with 0.1 added to each) and score (by the
-    tree), both log10 probabilities of the whole text. Words with ``frequent_share``
-    of the corpus are symbols of contexts; those with ``common_share`` may stand in
-    contexts of two words.
+    tree), both log10 probabilities of the whole text. Successors of a context count
+    from ``least`` occurrences on, and a context must gain ``divergence`` nats for each
+    of them. Words and n-grams with ``frequent_share`` of the corpus are broadcast, 3 /
+    frequent_share at most; the others are joined.
     """
     bounded_batches(spark)
     documents = documents.select(F.col("doc_id").cast("bigint"), "text", "learn")
@@ -221,38 +221,38 @@ def score_documents(
     unseen = F.lit(new * max(1e-9, 1 - (size["spelled"] or 0.0)))
     chance = F.when(F.col("n") > 0, F.col("n") + F.lit(new) * F.pow(F.lit(10.0), "chance")).otherwise(unseen)
     chance = F.log10(chance / F.lit(size["tokens"] + new))
-    words = words.select("key", F.col("n").cast("double"), base.alias("base"), chance.alias("chance"))
+    words = words.select("key", "n", (F.col("n") > 0).cast("double").alias("known"), base.alias("base"), chance.alias("chance"))
     end_key = int(span_hashes(np.frombuffer(END, np.uint8), np.array([0]), np.array([1]), fold=True).view(np.int64)[0])
+    after, ngrams = fit_contexts(spark, documents.where("learn"), words.where("n > 0"), end_key, least, divergence)
+    none = F.lit(0.0)
+    ngrams = ngrams.select("key", "n", none.alias("known"), none.alias("base"), F.col("gain").alias("chance"))
     often = (F.col("n") >= frequent_share * size["tokens"]) | (F.col("key") == end_key)
-    table = words.where(often).toPandas().sort_values("key")  # 1 / frequent_share rows at most, and the closing symbol
+    model = stored(spark, with_context(words, after, "chance").unionByName(ngrams).withColumn("often", often), "model")
+    values = ["known", "base", "chance"]
+    table = model.where("often").select("key", *values).toPandas().sort_values("key")
     columns = {c: table[c].to_numpy() for c in table}
     closing = int(np.searchsorted(columns["key"], end_key))
-    counts = columns["n"].astype(np.int64)
-    common = np.append(False, counts >= common_share * size["tokens"])
-    common[closing + 1] = True
-    symbols = Symbols(columns["key"], counts, common, closing + 1)
-    listed = 10 ** columns["chance"]
-    alone = np.append(max(1e-12, 1 - listed.sum()), listed)  # the first symbol stands for all words outside the list
-    tree = fit_contexts(spark, documents.where("learn"), symbols, alone, int(size["tokens"]))
-    shared = spark.sparkContext.broadcast((columns, symbols, tree))
+    shared = spark.sparkContext.broadcast((columns, KeyFilter.of(ngrams.where(~often))))
     sums = ["n_tokens", "n_known", "base_score", "score"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        t, symbols, tree = shared.value
+        t, joined = shared.value
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch.column(2)):
                 count, found = last - first, find_words(data, offsets)
-                text = np.repeat(np.arange(count), np.diff(found.bounds))
-                codes, keys = pd.factorize(found.hash.view(np.int64))
+                grams, size = NGrams.of(found, end_key), np.diff(found.bounds)
+                place = np.repeat(np.arange(count), size + 1)
+                text = np.concatenate([np.repeat(np.arange(count), size), place, place[grams.inside]])
+                codes, keys = pd.factorize(np.concatenate([found.hash.view(np.int64), grams.two, grams.three[grams.inside]]))
                 at = np.minimum(np.searchsorted(t["key"], keys), len(t["key"]) - 1)
-                known = (t["key"][at] == keys)[codes]
-                places = symbols.places(np.where(known, at[codes] + 1, 0), found.bounds)
+                listed = t["key"][at] == keys
+                known = listed[codes]
                 at, own = at[codes][known], text[known]
-                totals = [np.diff(found.bounds) + 1.0, np.bincount(own, t["n"][at] > 0, count) + (t["n"][closing] > 0)]
-                totals += [np.bincount(own, t[c][at], count) + t[c][closing] for c in ("base", "chance")]
-                totals[3] += tree.gain(places, found.bounds)
-                # Words outside the list: one row per text and word, to be joined.
-                rare, times = np.unique(text[~known].astype(np.int64) * len(keys) + codes[~known], return_counts=True)
+                totals = [size + 1.0] + [np.bincount(own, t[c][at], count) + t[c][closing] for c in values]
+                # Others are to be joined: one row per text and word, or n-gram that the tree may hold.
+                other = ~known
+                other[len(found.hash):] &= joined.holds(keys)[codes[len(found.hash):]]
+                rare, times = np.unique(text[other].astype(np.int64) * len(keys) + codes[other], return_counts=True)
                 owner = np.concatenate([np.arange(count), rare // max(1, len(keys))])
                 key = mix(np.arange(count, dtype=np.uint64) + np.uint64(first)).view(np.int64)
                 key = np.concatenate([key, keys[rare % max(1, len(keys))]]) if len(rare) else key
@@ -264,9 +264,8 @@ def score_documents(
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     parts = rows.mapInArrow(look_up, "row bigint, doc_id bigint, key bigint, times bigint, " + ", ".join(f"{c} double" for c in sums))
-    parts = parts.join(words.where(~often), "key", "left")
-    times = F.col("times")
-    more = [F.lit(0), times * (F.col("n") > 0).cast("int"), times * F.col("base"), times * F.col("chance")]
+    parts = parts.join(model.where("NOT often").select("key", *values), "key", "left")
+    more = [F.lit(0), *(F.col("times") * F.col(c) for c in values)]
     total = parts.groupBy("row", "doc_id").agg(*[F.sum(F.col(c) + F.coalesce(m, F.lit(0))).alias(c) for c, m in zip(sums, more)])
     return total.select(
         "doc_id",

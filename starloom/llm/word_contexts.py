@@ -1,13 +1,17 @@
 """The part of the suffix tree above single words: what the words before a word say about it.
 
-Symbols are the frequent words, the closing symbol of a text, and one symbol for
-all other words. A context is the word before, or the two words before. It is
-kept if what follows it diverges from what follows the shorter context. Its
-distribution is smoothed with the shorter one's, and the longest kept context
-predicts. The empty context is the caller's distribution over symbols.
-
-Only successors with a stated share of the corpus are listed, so the tree has a
-fixed bound. What the others took goes to the shorter context's distribution.
+A context is the word before, or the two words before; texts begin after a
+closing symbol. Successors seen at least a fixed number of times are listed, so
+a larger corpus yields more contexts. A context is kept if what follows it
+diverges from what follows the shorter context. Its distribution is smoothed
+with the shorter one's, and the longest kept context predicts. What unlisted
+successors took goes to the shorter context's distribution.
+
+The tree is a table of n-grams, never held whole by one machine. Every word but
+the last of a text is a context exactly once, which allows one number for each
+n-gram: how much its occurrence changes the log-probability of a text. It is the
+sum of two parts. As a context, it leaves a share of the probability to the
+shorter context; as a listed successor, it gains over that share.
 """
 
 from __future__ import annotations
@@ -21,147 +25,152 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.words import Words, find_words, text_blocks
+from starloom.llm.shared import stored
+from starloom.llm.words import Words, find_words, mix, text_blocks
 
-BITS = 20  # of a symbol's number; three symbols fit into one 64-bit number
-SYMBOL, PAIR = (1 << BITS) - 1, (1 << 2 * BITS) - 1
 HELD_ROWS = 1_500_000
+FILTER_BITS = 27  # 16 MB
+NGRAM = "key bigint, context bigint, shorter bigint, n bigint"
 
 
-def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and the sums of their values."""
+def summed(keys: np.ndarray, values: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys, other columns that the key determines, and the sums of the values."""
     codes, distinct = pd.factorize(keys)
-    return distinct, np.bincount(codes, values, len(distinct)).astype(np.int64)
+    first = np.zeros(len(distinct), np.int64)
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
+    return distinct, *(c[first] for c in others), np.bincount(codes, values, len(distinct)).astype(np.int64)
 
 
-def combined(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Batches (key, n) of summed counts; a task holds a bounded number of keys at a time."""
+def combined(parts: Iterator[tuple[np.ndarray, ...]], names: tuple[str, ...] = ("key", "n")) -> Iterator[pa.RecordBatch]:
+    """Batches of summed counts (key, ..., n); a task holds a bounded number of keys at a time."""
 
-    def batch(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["key", "n"])
+    def merged(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        key, *others, n = (np.concatenate(c) for c in zip(*held))
+        return summed(key, n, *others)
 
-    keys, values, held = [], [], 0
-    for key, n in parts:
-        keys.append(key)
-        values.append(n)
-        held += len(key)
-        if held > HELD_ROWS:
-            key, n = summed(np.concatenate(keys), np.concatenate(values))
-            keys, values, held = [key], [n], 0
-            if len(key) > HELD_ROWS // 2:
-                yield batch(key, n)
-                keys, values = [], []
-    if keys:
-        yield batch(*summed(np.concatenate(keys), np.concatenate(values)))
+    def batch(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=list(names))
+
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += len(part[0])
+        if rows > HELD_ROWS:
+            held = [merged(held)]
+            rows = len(held[0][0])
+            if rows > HELD_ROWS // 2:
+                yield batch(held[0])
+                held, rows = [], 0
+    if held:
+        yield batch(merged(held))
 
 
 @dataclass
-class Symbols:
-    """The listed words: sorted hashes, counts, and which of them may stand in contexts of two words."""
+class NGrams:
+    """For every word and closing symbol of a block: its hash, and those of the two and three words that end there."""
+
+    one: np.ndarray
+    before: np.ndarray
+    two: np.ndarray
+    earlier: np.ndarray  # the two words before
+    three: np.ndarray
+    inside: np.ndarray  # whether two words of the text, or its beginning and a word, stand before
+
+    @classmethod
+    def of(cls, words: Words, closing: int) -> NGrams:
+        end = np.array([closing], np.int64).view(np.uint64)
+        one = np.insert(words.hash, words.bounds[1:], end)
+        before = np.concatenate([end, one[:-1]])
+        two = mix(mix(before) + one)
+        earlier = np.concatenate([end, two[:-1]])
+        return cls(*(a.view(np.int64) for a in (one, before, two, earlier, mix(mix(earlier) + one))), before != end)
 
-    keys: np.ndarray
-    counts: np.ndarray
-    common: np.ndarray
-    closing: int
 
-    def numbers(self, words: Words) -> np.ndarray:
-        """The symbol of every word of a block; 0 for words outside the list."""
-        codes, keys = pd.factorize(words.hash.view(np.int64))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at + 1, 0)[codes] if len(keys) else np.zeros(0, np.int64)
+@dataclass
+class KeyFilter:
+    """A set of keys as bits of fixed number: it holds every key added, and as it fills up some others too."""
 
-    def places(self, numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For every word and closing symbol of a block: up to two symbols before it and its own, as one number."""
-        symbol = np.insert(numbers, bounds[1:], self.closing)
-        before = np.concatenate([[self.closing], symbol[:-1]])  # texts begin after a closing symbol
-        earlier = np.concatenate([[0], before[:-1]])
-        two = self.common[earlier] & self.common[before] & (before != self.closing)
-        return np.where(two, earlier, 0) << 2 * BITS | before << BITS | symbol
+    bits: np.ndarray
 
+    @classmethod
+    def of(cls, keys: DataFrame) -> KeyFilter:
+        place = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+        bit = F.expr("shiftleft(1L, CAST(key & 63 AS int))")
+        rows = keys.groupBy(F.shiftright(place, 6).alias("block")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+        bits[rows["block"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+        return cls(bits)
 
-@dataclass
-class ContextTree:
-    """Kept contexts with their weight and the part of it left to the shorter context; listed successors."""
-
-    alone: np.ndarray  # probability of each symbol in the empty context
-    contexts: np.ndarray
-    weight: np.ndarray
-    left: np.ndarray
-    pairs: np.ndarray
-    counts: np.ndarray
-
-    def chance(self, places: np.ndarray) -> np.ndarray:
-        """The probability of each place's symbol after the longest kept context."""
-        chance = self.alone[places & SYMBOL]
-        if not len(self.contexts):
-            return chance
-        for key, longer in ((places & PAIR, places > SYMBOL), (places, places > PAIR)):
-            at = np.minimum(np.searchsorted(self.contexts, key >> BITS), len(self.contexts) - 1)
-            kept = longer & (self.contexts[at] == key >> BITS)
-            key, at = key[kept], at[kept]
-            found = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            n = np.where(self.pairs[found] == key, self.counts[found], 0)
-            chance[kept] = (n + self.left[at] * chance[kept]) / self.weight[at]
-        return chance
-
-    def gain(self, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Per text, by how much contexts change its log10 probability."""
-        codes, places = pd.factorize(places)
-        change = np.log10(self.chance(places) / self.alone[places & SYMBOL])
-        size = np.diff(bounds) + 1
-        return np.bincount(np.repeat(np.arange(len(size)), size), change[codes], len(size))
-
-
-def grown(tree: ContextTree, keys: np.ndarray, n: np.ndarray, total: np.ndarray, divergence: float) -> ContextTree:
-    """The tree with those contexts of one more word that diverge from the tree by so many nats."""
-    if not len(keys):
-        return tree
-    expected = tree.chance(keys)
-    contexts, first, kinds = np.unique(keys >> BITS, return_index=True, return_counts=True)
-    total, listed = total[first].astype(float), np.add.reduceat(n, first)
-    rest, other = np.maximum(total - listed, 0), np.maximum(1 - np.add.reduceat(expected, first), 1e-12)
-    gain = np.add.reduceat(n * np.log(n / np.repeat(total, kinds) / expected), first)
-    gain += rest * np.log(np.maximum(rest, 1e-12) / total / other)
-    kept = gain >= divergence
-    own = np.repeat(kept, kinds)
-    return ContextTree(
-        tree.alone,
-        np.append(tree.contexts, contexts[kept]),
-        np.append(tree.weight, (total + kinds)[kept]),
-        np.append(tree.left, (rest + kinds)[kept]),
-        np.append(tree.pairs, keys[own]),
-        np.append(tree.counts, n[own]),
-    )
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        return self.bits[(keys & ((1 << FILTER_BITS) - 1)) >> 6] >> (keys & 63) & 1 == 1
 
 
-def fit_contexts(
-    spark: SparkSession, texts: DataFrame, symbols: Symbols, alone: np.ndarray, tokens: int,
-    share: float = 1e-6, divergence: float = 20.0,
-) -> ContextTree:
-    """Learn from all texts; successors must make up ``share`` of the corpus, so 2 / share of them are listed at most."""
-    shared = spark.sparkContext.broadcast(symbols)
+def count_ngrams(spark: SparkSession, texts: DataFrame, closing: int, least: int, pairs: DataFrame | None = None) -> DataFrame:
+    """Runs of two words seen ``least`` times, or of three, given those of two: (key, context, shorter, n).
+
+    Three words can only be frequent if both pairs in them are, so others are
+    not even counted.
+    """
+    shared = spark.sparkContext.broadcast(None if pairs is None else KeyFilter.of(pairs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = shared.value
+
         def parts():
             for batch in batches:
                 for _, _, data, offsets in text_blocks(batch.column(0)):
-                    found = find_words(data, offsets)
-                    places = shared.value.places(shared.value.numbers(found), found.bounds)
-                    key, n = summed(places, np.ones(len(places)))
-                    two, one = key > PAIR, key & PAIR
-                    yield np.append(one[one > SYMBOL], key[two]), np.append(n[one > SYMBOL], n[two])
-
-        return combined(parts())
-
-    least = max(2.0, share * tokens)
-    counts = texts.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    listed = counts.where(F.col("n") >= least).toPandas().sort_values("key")
-    keys, n = listed["key"].to_numpy(np.int64), listed["n"].to_numpy(np.int64)
-    none = np.zeros(0, np.int64)
-    tree = ContextTree(alone, none, none.astype(float), none.astype(float), none, none)
-    long = keys > PAIR
-    one, n_one = keys[~long], n[~long]
-    tree = grown(tree, one, n_one, symbols.counts[(one >> BITS) - 1], divergence)
-    # Two words in a row are a listed pair themselves, and its count is the context's total.
-    total = n_one[np.searchsorted(one, keys[long] >> BITS)] if long.any() else none
-    return grown(tree, keys[long], n[long], total, divergence)
+                    g = NGrams.of(find_words(data, offsets), closing)
+                    key, context, shorter = g.two, g.before, g.one
+                    if frequent is not None:
+                        use = g.inside & frequent.holds(g.two) & frequent.holds(g.earlier)
+                        key, context, shorter = g.three[use], g.earlier[use], g.two[use]
+                    yield summed(key, np.ones(len(key)), context, shorter)
+
+        return combined(parts(), ("key", "context", "shorter", "n"))
+
+    counts = texts.select("text").mapInArrow(count, NGRAM).groupBy("key", "context", "shorter").agg(F.sum("n").alias("n"))
+    return stored(spark, counts.where(F.col("n") >= least), "ngrams")
+
+
+def grown(listed: DataFrame, contexts: DataFrame, shorter: DataFrame, divergence: float) -> tuple[DataFrame, DataFrame]:
+    """Extend the tree by contexts of one more word, those that gain ``divergence`` nats for each listed successor.
+
+    ``contexts`` (key, n) counts the contexts and ``shorter`` (key, chance) has
+    the log10 probability of each successor in the shorter context. Returns
+    (key, n, chance, gain) of the listed n-grams and (key, gain) of kept contexts.
+    """
+    rows = listed.join(contexts.select(F.col("key").alias("context"), F.col("n").cast("double").alias("total")), "context")
+    rows = rows.join(shorter.select(F.col("key").alias("shorter"), F.col("chance").alias("expected")), "shorter")
+    expected, n = F.pow(F.lit(10.0), "expected"), F.col("n")
+    stats = rows.groupBy("context").agg(
+        F.max("total").alias("total"), F.count("*").alias("kinds"), F.sum("n").alias("seen"), F.sum(expected).alias("covered"),
+        F.sum(n * F.log(n / F.col("total") / expected)).alias("gain"))
+    rest, other = F.col("total") - F.col("seen"), F.greatest(1 - F.col("covered"), F.lit(1e-12))
+    gain = F.col("gain") + F.when(rest > 0, rest * F.log(rest / F.col("total") / other)).otherwise(0)
+    kept = stats.where(gain >= divergence * F.col("kinds")).select(
+        "context", (F.col("total") + F.col("kinds")).alias("weight"), (rest + F.col("kinds")).alias("left"))
+    left = F.log10(F.col("left") / F.col("weight"))
+    chance = F.coalesce(F.log10((n + F.col("left") * expected) / F.col("weight")), F.col("expected"))
+    rows = rows.join(kept, "context", "left").select("key", "n", chance.alias("chance"), F.coalesce(chance - F.col("expected") - left, F.lit(0.0)).alias("gain"))
+    return rows, kept.select(F.col("context").alias("key"), left.alias("gain"))
+
+
+def with_context(rows: DataFrame, kept: DataFrame, column: str) -> DataFrame:
+    """Add to ``column`` what each n-gram changes as a context."""
+    kept = kept.withColumnRenamed("gain", "_after")
+    return rows.join(kept, "key", "left").withColumn(column, F.col(column) + F.coalesce("_after", F.lit(0.0))).drop("_after")
+
+
+def fit_contexts(
+    spark: SparkSession, texts: DataFrame, words: DataFrame, closing: int, least: int = 4, divergence: float = 2.0
+) -> tuple[DataFrame, DataFrame]:
+    """Learn from all texts, given (key, n, chance) of the words and the closing symbol's key.
+
+    Returns what each word changes as a context (key, gain), and what each longer n-gram changes (key, n, gain).
+    """
+    pairs = count_ngrams(spark, texts, closing, least)
+    triples = count_ngrams(spark, texts, closing, least, pairs)
+    two, after_one = (stored(spark, t, "contexts") for t in grown(pairs, words, words, divergence))
+    three, after_two = grown(triples, pairs, two, divergence)
+    ngrams = with_context(two, after_two, "gain").select("key", "n", "gain").unionByName(three.select("key", "n", "gain"))
+    return after_one, stored(spark, ngrams.where("gain <> 0"), "contexts")
