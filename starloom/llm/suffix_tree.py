@@ -195,7 +195,7 @@ def score_words(spark: SparkSession, vocabulary: DataFrame, tree: SuffixTree) ->
 
 
 def score_documents(
-    spark: SparkSession, documents: DataFrame, frequent_share: float = 5e-6, least: int = 4, divergence: float = 2.0
+    spark: SparkSession, documents: DataFrame, frequent_share: float = 1e-5, least: int = 4, divergence: float = 2.0
 ) -> DataFrame:
     """Score documents (doc_id, text, learn) with a tree learned from those marked ``learn``.
 

@@ -29,7 +29,7 @@ from starloom.llm.shared import stored
 from starloom.llm.words import Words, find_words, mix, text_blocks
 
 HELD_ROWS = 1_500_000
-FILTER_BITS = 27  # 16 MB
+FILTER_BITS = 25  # 4 MB
 NGRAM = "key bigint, context bigint, shorter bigint, n bigint"
 
 
@@ -105,13 +105,13 @@ class KeyFilter:
         return self.bits[(keys & ((1 << FILTER_BITS) - 1)) >> 6] >> (keys & 63) & 1 == 1
 
 
-def count_ngrams(spark: SparkSession, texts: DataFrame, closing: int, least: int, pairs: DataFrame | None = None) -> DataFrame:
-    """Runs of two words seen ``least`` times, or of three, given those of two: (key, context, shorter, n).
+def count_ngrams(spark: SparkSession, texts: DataFrame, closing: int, least: int, length: int, frequent: DataFrame) -> DataFrame:
+    """Runs of two or three words seen ``least`` times: (key, context, shorter, n).
 
-    Three words can only be frequent if both pairs in them are, so others are
-    not even counted.
+    A run can only be frequent if both runs of one word less in it are. These
+    are given as ``frequent``, and runs without them are not even counted.
     """
-    shared = spark.sparkContext.broadcast(None if pairs is None else KeyFilter.of(pairs))
+    shared = spark.sparkContext.broadcast(KeyFilter.of(frequent))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value
@@ -120,11 +120,9 @@ def count_ngrams(spark: SparkSession, texts: DataFrame, closing: int, least: int
             for batch in batches:
                 for _, _, data, offsets in text_blocks(batch.column(0)):
                     g = NGrams.of(find_words(data, offsets), closing)
-                    key, context, shorter = g.two, g.before, g.one
-                    if frequent is not None:
-                        use = g.inside & frequent.holds(g.two) & frequent.holds(g.earlier)
-                        key, context, shorter = g.three[use], g.earlier[use], g.two[use]
-                    yield summed(key, np.ones(len(key)), context, shorter)
+                    key, context, shorter = (g.two, g.before, g.one) if length == 2 else (g.three, g.earlier, g.two)
+                    use = frequent.holds(shorter) & frequent.holds(context) & (g.inside | (length == 2))
+                    yield summed(key[use], np.ones(use.sum()), context[use], shorter[use])
 
         return combined(parts(), ("key", "context", "shorter", "n"))
 
@@ -140,15 +138,16 @@ def grown(listed: DataFrame, contexts: DataFrame, shorter: DataFrame, divergence
     (key, n, chance, gain) of the listed n-grams and (key, gain) of kept contexts.
     """
     rows = listed.join(contexts.select(F.col("key").alias("context"), F.col("n").cast("double").alias("total")), "context")
-    rows = rows.join(shorter.select(F.col("key").alias("shorter"), F.col("chance").alias("expected")), "shorter")
+    rows = rows.join(shorter.select(F.col("key").alias("shorter"), F.col("chance").alias("expected")), "shorter").drop("shorter")
+    rows = stored(listed.sparkSession, rows, "contexts")
     expected, n = F.pow(F.lit(10.0), "expected"), F.col("n")
     stats = rows.groupBy("context").agg(
         F.max("total").alias("total"), F.count("*").alias("kinds"), F.sum("n").alias("seen"), F.sum(expected).alias("covered"),
         F.sum(n * F.log(n / F.col("total") / expected)).alias("gain"))
     rest, other = F.col("total") - F.col("seen"), F.greatest(1 - F.col("covered"), F.lit(1e-12))
     gain = F.col("gain") + F.when(rest > 0, rest * F.log(rest / F.col("total") / other)).otherwise(0)
-    kept = stats.where(gain >= divergence * F.col("kinds")).select(
-        "context", (F.col("total") + F.col("kinds")).alias("weight"), (rest + F.col("kinds")).alias("left"))
+    kept = stored(listed.sparkSession, stats.where(gain >= divergence * F.col("kinds")).select(
+        "context", (F.col("total") + F.col("kinds")).alias("weight"), (rest + F.col("kinds")).alias("left")), "contexts")
     left = F.log10(F.col("left") / F.col("weight"))
     chance = F.coalesce(F.log10((n + F.col("left") * expected) / F.col("weight")), F.col("expected"))
     rows = rows.join(kept, "context", "left").select("key", "n", chance.alias("chance"), F.coalesce(chance - F.col("expected") - left, F.lit(0.0)).alias("gain"))
@@ -168,9 +167,11 @@ def fit_contexts(
 
     Returns what each word changes as a context (key, gain), and what each longer n-gram changes (key, n, gain).
     """
-    pairs = count_ngrams(spark, texts, closing, least)
-    triples = count_ngrams(spark, texts, closing, least, pairs)
-    two, after_one = (stored(spark, t, "contexts") for t in grown(pairs, words, words, divergence))
+    often = words.where(F.col("n") >= least)
+    pairs = count_ngrams(spark, texts, closing, least, 2, often)
+    triples = count_ngrams(spark, texts, closing, least, 3, pairs)
+    two, after_one = grown(pairs, often, often, divergence)
+    two = stored(spark, two, "contexts")
     three, after_two = grown(triples, pairs, two, divergence)
     ngrams = with_context(two, after_two, "gain").select("key", "n", "gain").unionByName(three.select("key", "n", "gain"))
     return after_one, stored(spark, ngrams.where("gain <> 0"), "contexts")
