@@ -178,10 +178,6 @@ def hybrid_apply(dim: DataFrame, batches: DataFrame, spec: HybridSpec, table_nam
     """Apply clean batches (at most one row per key and batch) to a hybrid dimension."""
     nk, kc = spec.natural_key, spec.key_col
     value_cols = [c for c in dim.columns if c not in (kc, nk, "valid_from", "valid_to", "is_current")]
-    # Events feed the new versions, the rewrite of stored versions and the
-    # quarantine; one row per batch row, materialised once in the shared
-    # checkpoint folder instead of folded three times.
-    events = fold_events(dim, batches, spec).checkpoint()
     code = F.col("e.code")
     opens = code.isin(INSERT, UPDATE_2)
 
@@ -195,21 +191,27 @@ def hybrid_apply(dim: DataFrame, batches: DataFrame, spec: HybridSpec, table_nam
         ),
     )
     later = Window.partitionBy(nk).orderBy(F.col("_pos").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    with_t1 = events.withColumn("_t1_after", F.first(t1_value, ignorenulls=True).over(later))
+    next_opened = F.last(F.when(opens, F.col("e.day")), ignorenulls=True).over(later)
+    # Events feed the new versions, the rewrite of stored versions and the
+    # quarantine; one row per batch row, materialised once in the shared
+    # checkpoint folder instead of folded three times. What follows an event
+    # is looked up before, while the rows of a key are still together.
+    events = fold_events(dim, batches, spec).select(
+        "*", F.first(t1_value, ignorenulls=True).over(later).alias("_t1_after"), next_opened.alias("_next_from")
+    ).checkpoint()
 
     values = {c: F.col(f"e.{c}") for c in spec.compared + spec.carried}
     values.update({dst: F.col(f"r.{src}") for dst, src in spec.stamped.items()})
-    opened = with_t1.where(opens).select(
+    opened = events.where(opens).select(
         nk,
-        "_pos",
         "_t1_after",
+        "_next_from",
         *[values.get(c, F.lit(None)).cast(dim.schema[c].dataType).alias(c) for c in value_cols],
         F.col("e.day").alias("valid_from"),
     )
     opened = opened.withColumn(kc, surrogate_key(spec.key_parts, null_token=spec.key_null_token))
     after = F.col("_t1_after")
-    w = Window.partitionBy(nk).orderBy("_pos")
-    next_from = F.lead("valid_from").over(w)
+    next_from = F.col("_next_from")
     new_versions = opened.select(
         kc,
         nk,
