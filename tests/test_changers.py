@@ -30,3 +30,12 @@ def test_last_batch_agrees_with_the_whole_fact(spark, small):
     rows = plan_changers_by_batch(spark, small).orderBy("extract_date").collect()
     assert len(rows) == 30 and rows[-1].plan_changers == count_plan_changers(spark, small).first()[0]
     assert all(b.plan_changers == a.plan_changers + b.new_plan_changers and b.accounts >= a.accounts for a, b in zip(rows, rows[1:]))
+
+
+def test_a_batch_writes_only_its_own_accounts(spark, scratch):
+    store = ModelStore(spark, f"{scratch}/appended")
+    schema = "account_key string, subscription_key string"
+    add_fact_rows(store, spark.createDataFrame([(f"a{k}", "p") for k in range(100)], schema))
+    epoch = add_fact_rows(store, spark.createDataFrame([("a7", "q")], schema), dt.date(2025, 1, 1))
+    written = spark.read.parquet(epoch.tables["plan_key_ranges"][-1])
+    assert [tuple(r) for r in written.collect()] == [("a7", "p", "q")]
