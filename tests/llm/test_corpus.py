@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -250,6 +251,17 @@ def test_word_contexts_tell_word_order(spark):
     assert score[100] > score[101] + 2 and len(score) == 23
 
 
+def test_memory_of_counting_ngrams_is_bounded():
+    """Made-up keys that never repeat, so that nothing can be summed."""
+    ones = np.ones(100_000, np.int64)
+    tracemalloc.start()
+    parts = ((np.arange(k, k + len(ones)), ones, ones, ones) for k in range(0, 4_000_000, len(ones)))
+    rows = sum(b.num_rows for b in word_contexts.combined(parts, ("key", "context", "shorter", "n")))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 4_000_000 and most < 130e6
+
+
 def test_contexts_predict_as_a_plain_suffix_tree(spark):
     """Made-up texts; the plain version keeps counts in dictionaries and predicts word by word."""
     rng, closing, least, divergence = random.Random(8), -1, 3, 0.3
