@@ -10,6 +10,7 @@ from starloom.plans import history
 from starloom.plans.dimensions import build_dim_content
 from starloom.plans.facts import build_fact_content_creation
 from starloom.plans.reports import quota_overruns
+from starloom.sources.tables import store_built
 
 DAY = dt.date(2024, 1, 1)
 
@@ -94,3 +95,10 @@ def test_creation_report_has_every_fact_row_with_its_plan(spark, small):
         assert (r.title == "No Aplica") == (r.content_key == "NA") and (r.account_name == "No Aplica") == (r.account_key == "NA")
     assert quota_overruns(spark, small).columns == ["account_id", "year_month", "subscription_id", "max_contents_per_month", "contents"]
     assert history.build_plan_history(spark, small).where("is_current").count() == len({a for a, _, _ in starts})
+
+
+def test_a_partitioned_table_can_be_stored_once(spark):
+    rows = spark.createDataFrame([(1, 202401, "a"), (2, 202401, None), (3, 202402, "c")], "id int, year_month int, title string")
+    stored = store_built(spark, "monthly_rows", rows, by=["year_month"], like=rows.select("year_month"))
+    assert stored.columns == rows.columns and sorted(stored.collect()) == sorted(rows.collect())
+    assert all("/monthly_rows/" in path and "/year_month=" in path for path in stored.inputFiles())
