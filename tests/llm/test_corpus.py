@@ -379,6 +379,16 @@ def test_page_text_without_surroundings(spark):
     assert page_text.without_template(["Site", "first", "End"], [["Site", "second", "End"]]) == ["first"]
 
 
+def test_page_text_outside_of_an_article_element(spark):
+    """Made-up pages of one site: differences decide on lines around the article, and quoted lines in it stay."""
+    page = "<body><div>Site name</div><h1>{0}</h1><article><p>A quoted passage.</p><p>{0} is told here at some length.</p></article><div>Imprint</div>"
+    rows = [(k, f"http://a/{k}", page.format(title)) for k, title in enumerate(["First", "Second", "Third"])]
+    rows.append((9, "http://b/1", page.format("Alone")))  # no other page tells what its template is
+    found = {r.page_id: r.text for r in page_text.main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1)).collect()}
+    text = "A quoted passage.\n\n{0} is told here at some length."
+    assert found == {k: f"{t}\n\n{text.format(t)}" for k, t in enumerate(["First", "Second", "Third"])} | {9: text.format("Alone")}
+
+
 @pytest.mark.parametrize("page, expected", [
     ("<article><p>One</p><p class=notice>Cookies<p>Two</p><p>Three</p></article>", ["One", "Two", "Three"]),
     ("<article><p class=share-price>12<p class=no-ads>b<ul><li class=ad>buy<li>c</ul><div class='cookie-bar'>d<div>e</div></div>f</article>", ["12", "b", "c", "f"]),
